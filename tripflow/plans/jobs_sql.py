@@ -7,7 +7,7 @@ is a brute-force search over every place.
 """
 
 # The trip-file null tokens.
-_NULL_TOKENS = "('', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'nan')"
+NULL_TOKENS_SQL = "('', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'nan')"
 
 # Point rule over a relation `ends(k..., t)` giving `points(k..., lat, lon)`.
 _WKT = r"'^POINT\s*\(([0-9.\-]+)\s+([0-9.\-]+)\)'"
@@ -15,7 +15,7 @@ _WKT_NUM = r"'^-?([0-9]+\.?[0-9]*|\.[0-9]+)$'"
 _PAIR_NUM = r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
 
 
-def _point_rule(keys: str, source: str) -> str:
+def point_rule_sql(keys: str, source: str) -> str:
     """SQL computing (keys, lat, lon) from `source(keys, t)`; NULLs without a point."""
     return f"""
     (SELECT {keys},
@@ -45,27 +45,27 @@ def _point_rule(keys: str, source: str) -> str:
     """
 
 
-def _departure(t: str) -> str:
+def departure_sql(t: str) -> str:
     """The time rule as a DuckDB expression over text `t`."""
     trimmed = f"regexp_replace({t}, '^\\s+|\\s+$', '', 'g')"
     pattern = r"'^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$'"
     return f"(CASE WHEN regexp_matches({trimmed}, {pattern}) THEN TRY_CAST(replace({trimmed}, 'T', ' ') AS TIMESTAMP) END)"
 
 
-def _null_rule(c: str) -> str:
-    return f"(CASE WHEN {c} NOT IN {_NULL_TOKENS} THEN {c} END)"
+def null_rule_sql(c: str) -> str:
+    return f"(CASE WHEN {c} NOT IN {NULL_TOKENS_SQL} THEN {c} END)"
 
 
 _TIME_OF_DAY = """(CASE WHEN hour({ts}) < 6 THEN 'Late Night' WHEN hour({ts}) < 12 THEN 'Morning'
                        WHEN hour({ts}) < 18 THEN 'Afternoon' WHEN hour({ts}) < 24 THEN 'Evening' END)"""
 
 
-def _time_of_day(ts: str) -> str:
+def time_of_day_sql(ts: str) -> str:
     return _TIME_OF_DAY.format(ts=ts)
 
 
 # Brute-force nearest place of `pts(lat, lon)`: least squared planar distance, ties by place_id.
-_NEAREST = """
+NEAREST_SQL = """
     (SELECT pts.lat, pts.lon,
             arg_min(p.place_id, struct_pack(d := (pts.lat - p.lat) * (pts.lat - p.lat) + (pts.lon - p.lon) * (pts.lon - p.lon),
                                             id := p.place_id)) AS place_id,
@@ -74,14 +74,14 @@ _NEAREST = """
      GROUP BY pts.lat, pts.lon)
 """
 
-_TRIPS_SELECT = """region, origin_coord, destination_coord, departure_time, datasource, origin_city, origin_country,
+TRIPS_SELECT = """region, origin_coord, destination_coord, departure_time, datasource, origin_city, origin_country,
     origin_latitude, origin_longitude, destination_city, destination_country, destination_latitude, destination_longitude"""
 
-FILTER_REGION_SQL = f"SELECT {_TRIPS_SELECT} FROM loaded_trips WHERE region = 'Velmora'"
+FILTER_REGION_SQL = f"SELECT {TRIPS_SELECT} FROM loaded_trips WHERE region = 'Velmora'"
 
-FILTER_DATASOURCE_SQL = f"SELECT {_TRIPS_SELECT} FROM loaded_trips WHERE datasource = 'cheap_mobile'"
+FILTER_DATASOURCE_SQL = f"SELECT {TRIPS_SELECT} FROM loaded_trips WHERE datasource = 'cheap_mobile'"
 
-FILTER_BBOX_SQL = f"""SELECT {_TRIPS_SELECT} FROM loaded_trips
+FILTER_BBOX_SQL = f"""SELECT {TRIPS_SELECT} FROM loaded_trips
 WHERE origin_latitude BETWEEN -18.3 AND -18.0 AND origin_longitude BETWEEN 11.0 AND 11.3"""
 
 WEEKLY_AVG_REGION_SQL = """
@@ -129,18 +129,18 @@ SELECT region, datasource, departure_time FROM (
          row_number() OVER (PARTITION BY region ORDER BY departure_time DESC NULLS LAST, datasource ASC NULLS LAST) AS rn
   FROM loaded_trips WHERE region IN {_TOP2}) WHERE rn = 1"""
 
-SEMI_JOIN_TOP_REGIONS_SQL = f"SELECT {_TRIPS_SELECT} FROM loaded_trips WHERE region IN {_TOP2}"
+SEMI_JOIN_TOP_REGIONS_SQL = f"SELECT {TRIPS_SELECT} FROM loaded_trips WHERE region IN {_TOP2}"
 
 REGIONS_FOR_DATASOURCE_SQL = "SELECT DISTINCT region FROM loaded_trips WHERE datasource = 'cheap_mobile'"
 
 REGIONS_PER_DATASOURCE_SQL = "SELECT datasource, region, count(*) AS trip_count FROM loaded_trips GROUP BY 1, 2"
 
 ROUTE_COUNTS_BY_COUNTRY_SQL = f"""
-SELECT origin_country, destination_country, {_time_of_day('departure_time')} AS time_of_day, count(*) AS trip_count
+SELECT origin_country, destination_country, {time_of_day_sql('departure_time')} AS time_of_day, count(*) AS trip_count
 FROM loaded_trips GROUP BY 1, 2, 3"""
 
 MART_OD_TIME_OF_DAY_SQL = f"""
-SELECT origin_city, destination_city, {_time_of_day('departure_time')} AS time_of_day, count(*) AS trip_count
+SELECT origin_city, destination_city, {time_of_day_sql('departure_time')} AS time_of_day, count(*) AS trip_count
 FROM loaded_trips GROUP BY 1, 2, 3 ORDER BY 1 NULLS LAST, 2 NULLS LAST, 3 NULLS LAST"""
 
 MART_REGION_WEEKLY_SQL = """
@@ -159,12 +159,12 @@ SELECT region, origin_coord, destination_coord, departure_time, datasource, orig
        destination_city, destination_country, origin_latitude, origin_longitude, destination_latitude, destination_longitude
 FROM loaded_trips"""
 
-APPEND_LOAD_SQL = f"SELECT {_TRIPS_SELECT} FROM loaded_trips UNION ALL SELECT {_TRIPS_SELECT} FROM loaded_trips"
+APPEND_LOAD_SQL = f"SELECT {TRIPS_SELECT} FROM loaded_trips UNION ALL SELECT {TRIPS_SELECT} FROM loaded_trips"
 
 CSV_SINK_SQL = f"""
 SELECT {', '.join(f"nullif({c}, '')" if c in ('region', 'origin_coord', 'destination_coord', 'datasource', 'origin_city',
                                                'origin_country', 'destination_city', 'destination_country') else c
-                  for c in _TRIPS_SELECT.replace(chr(10), ' ').replace(' ', '').split(','))}
+                  for c in TRIPS_SELECT.replace(chr(10), ' ').replace(' ', '').split(','))}
 FROM loaded_trips"""
 
 REFRESH_MARTS_SQL = f"""
@@ -174,18 +174,18 @@ UNION ALL SELECT 'mart_od_time_of_day', 'table', count(*) FROM ({MART_OD_TIME_OF
 
 NORMALIZE_COORDS_SQL = f"""
 SELECT o.file_id, o.line_no, o.lat AS origin_lat, o.lon AS origin_lon, d.lat AS destination_lat, d.lon AS destination_lon
-FROM {_point_rule('file_id, line_no', '(SELECT file_id, line_no, origin_coord AS t FROM raw_trips)')} o
-JOIN {_point_rule('file_id, line_no', '(SELECT file_id, line_no, destination_coord AS t FROM raw_trips)')} d
+FROM {point_rule_sql('file_id, line_no', '(SELECT file_id, line_no, origin_coord AS t FROM raw_trips)')} o
+JOIN {point_rule_sql('file_id, line_no', '(SELECT file_id, line_no, destination_coord AS t FROM raw_trips)')} d
 USING (file_id, line_no)"""
 
 TRIP_TIME_PARTS_SQL = f"""
 SELECT file_id, line_no, ts AS departure_time, date_trunc('week', ts) AS week, CAST(hour(ts) AS INTEGER) AS hour,
-       {_time_of_day('ts')} AS time_of_day
-FROM (SELECT file_id, line_no, {_departure('datetime')} AS ts FROM raw_trips)"""
+       {time_of_day_sql('ts')} AS time_of_day
+FROM (SELECT file_id, line_no, {departure_sql('datetime')} AS ts FROM raw_trips)"""
 
 RAW_WEEKLY_REGION_COUNTS_SQL = f"""
 SELECT region, date_trunc('week', ts) AS week, count(*) AS trip_count, count(*) / 7 AS avg_trips_per_day
-FROM (SELECT {_null_rule('region')} AS region, {_departure('datetime')} AS ts FROM raw_trips)
+FROM (SELECT {null_rule_sql('region')} AS region, {departure_sql('datetime')} AS ts FROM raw_trips)
 GROUP BY 1, 2"""
 
 _ENDS = """(SELECT file_id, line_no, 'origin_coord' AS col, origin_coord AS t FROM raw_trips
@@ -193,33 +193,33 @@ _ENDS = """(SELECT file_id, line_no, 'origin_coord' AS col, origin_coord AS t FR
 
 COORDINATE_FORMAT_PROFILE_SQL = f"""
 SELECT col AS coord_column,
-       CASE WHEN t IS NULL OR t IN {_NULL_TOKENS} THEN 'missing'
+       CASE WHEN t IS NULL OR t IN {NULL_TOKENS_SQL} THEN 'missing'
             WHEN wkt AND lat IS NOT NULL THEN 'wkt'
             WHEN lat IS NOT NULL THEN 'pair'
             WHEN wkt OR comma THEN 'malformed'
             ELSE 'unrecognised' END AS format,
        count(*) AS row_count
-FROM (SELECT p.*, e.t FROM {_point_rule('file_id, line_no, col', _ENDS)} p
+FROM (SELECT p.*, e.t FROM {point_rule_sql('file_id, line_no, col', _ENDS)} p
       JOIN {_ENDS} e USING (file_id, line_no, col))
 GROUP BY 1, 2"""
 
 COLUMN_DOMAINS_SQL = f"""
 SELECT DISTINCT column_name, value FROM (
-  SELECT 'region' AS column_name, {_null_rule('region')} AS value FROM raw_trips
-  UNION ALL SELECT 'datasource', {_null_rule('datasource')} FROM raw_trips
-  UNION ALL SELECT 'origin_coord', {_null_rule('origin_coord')} FROM raw_trips
-  UNION ALL SELECT 'destination_coord', {_null_rule('destination_coord')} FROM raw_trips)
+  SELECT 'region' AS column_name, {null_rule_sql('region')} AS value FROM raw_trips
+  UNION ALL SELECT 'datasource', {null_rule_sql('datasource')} FROM raw_trips
+  UNION ALL SELECT 'origin_coord', {null_rule_sql('origin_coord')} FROM raw_trips
+  UNION ALL SELECT 'destination_coord', {null_rule_sql('destination_coord')} FROM raw_trips)
 WHERE value IS NOT NULL"""
 
-_RAW_POINTS = f"""(SELECT lat, lon FROM {_point_rule('file_id, line_no, col', _ENDS)})"""
+_RAW_POINTS = f"""(SELECT lat, lon FROM {point_rule_sql('file_id, line_no, col', _ENDS)})"""
 
 NEAREST_PLACE_SQL = f"""
 SELECT n.lat, n.lon, n.place_id, p.name, p.cc, n.dist2
-FROM {_NEAREST.format(points=_RAW_POINTS)} n JOIN places p USING (place_id)"""
+FROM {NEAREST_SQL.format(points=_RAW_POINTS)} n JOIN places p USING (place_id)"""
 
 _ENRICH = f"""
-WITH pts AS (SELECT * FROM {_point_rule('file_id, line_no, col', _ENDS)}),
-near AS (SELECT n.lat, n.lon, p.name, p.cc FROM {_NEAREST.format(points='pts')} n JOIN places p USING (place_id)),
+WITH pts AS (SELECT * FROM {point_rule_sql('file_id, line_no, col', _ENDS)}),
+near AS (SELECT n.lat, n.lon, p.name, p.cc FROM {NEAREST_SQL.format(points='pts')} n JOIN places p USING (place_id)),
 tagged AS (SELECT pts.file_id, pts.line_no, pts.col, pts.lat, pts.lon, near.name, near.cc
            FROM pts LEFT JOIN near ON pts.lat = near.lat AND pts.lon = near.lon)
 """
@@ -232,9 +232,9 @@ FROM (SELECT * FROM tagged WHERE col = 'origin_coord') o
 JOIN (SELECT * FROM tagged WHERE col = 'destination_coord') d USING (file_id, line_no)"""
 
 INGEST_RAW_AND_ENRICHED_SQL = f"""{_ENRICH}
-SELECT r.file_id, r.line_no, f.file_name, {_null_rule('r.region')} AS region,
-       {_null_rule('r.origin_coord')} AS origin_coord, {_null_rule('r.destination_coord')} AS destination_coord,
-       {_departure('r.datetime')} AS departure_time, {_null_rule('r.datasource')} AS datasource,
+SELECT r.file_id, r.line_no, f.file_name, {null_rule_sql('r.region')} AS region,
+       {null_rule_sql('r.origin_coord')} AS origin_coord, {null_rule_sql('r.destination_coord')} AS destination_coord,
+       {departure_sql('r.datetime')} AS departure_time, {null_rule_sql('r.datasource')} AS datasource,
        o.name AS origin_city, o.cc AS origin_country, o.lat AS origin_latitude, o.lon AS origin_longitude,
        d.name AS destination_city, d.cc AS destination_country, d.lat AS destination_latitude, d.lon AS destination_longitude
 FROM raw_trips r
@@ -243,14 +243,14 @@ JOIN (SELECT * FROM tagged WHERE col = 'origin_coord') o ON o.file_id = r.file_i
 JOIN (SELECT * FROM tagged WHERE col = 'destination_coord') d ON d.file_id = r.file_id AND d.line_no = r.line_no"""
 
 INGEST_WITH_QUARANTINE_SQL = f"""
-WITH pts AS (SELECT * FROM {_point_rule('file_id, line_no, col', _ENDS)})
+WITH pts AS (SELECT * FROM {point_rule_sql('file_id, line_no, col', _ENDS)})
 SELECT r.file_id, r.line_no, r.region, r.origin_coord, r.destination_coord, r.datetime, r.datasource,
        CASE WHEN o.lat IS NULL THEN 'origin' WHEN d.lat IS NULL THEN 'destination'
-            WHEN {_departure('r.datetime')} IS NULL THEN 'departure' END AS reason
+            WHEN {departure_sql('r.datetime')} IS NULL THEN 'departure' END AS reason
 FROM raw_trips r
 JOIN (SELECT * FROM pts WHERE col = 'origin_coord') o ON o.file_id = r.file_id AND o.line_no = r.line_no
 JOIN (SELECT * FROM pts WHERE col = 'destination_coord') d ON d.file_id = r.file_id AND d.line_no = r.line_no
-WHERE o.lat IS NULL OR d.lat IS NULL OR {_departure('r.datetime')} IS NULL"""
+WHERE o.lat IS NULL OR d.lat IS NULL OR {departure_sql('r.datetime')} IS NULL"""
 
 CONFORM_SCHEMA_SQL = """
 SELECT file_id, line_no, Region AS region, ORIGIN_COORD AS origin_coord, Destination_Coord AS destination_coord,

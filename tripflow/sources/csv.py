@@ -84,3 +84,15 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
         .schema(schema)
         .csv(path)
     )
+
+
+def scan_trip_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Trip CSV files of one header layout as text, names folded, null rule applied.
+
+    Columns are found by header name; values are the field text byte for
+    byte, except that empty fields and trip-file null tokens are NULL.
+    """
+    from tripflow.operators.conform import fold_column_names
+
+    df = fold_column_names(read_csv_text(spark, paths))
+    return apply_null_rule(df, df.columns)

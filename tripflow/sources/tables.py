@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,12 +40,11 @@ class Warehouse:
         return T.StructType(list(schema.fields) + [T.StructField(LOAD_ID, T.StringType())])
 
     def exists(self, name: str) -> bool:
-        """Whether the table's folder exists; resolving the path lists no data."""
-        try:
-            self.spark.read.schema("probe string").parquet(self.location(name))
-        except AnalysisException:
-            return False
-        return True
+        """Whether the table's folder exists, asked of the cluster's file system."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.location(name))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(path))
 
     def create_if_absent(self, name: str, schema: T.StructType) -> None:
         """Create an empty table unless it exists; an existing table keeps its rows."""
