@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 from tripflow.functions.coords import parse_point
 from tripflow.functions.nulls import null_tokens_to_null
 from tripflow.functions.timeparts import departure_hour, parse_departure, time_of_day, week_start
-from tripflow.operators import analytics, profile
+from tripflow.operators import analytics, profile, repair, resample
 from tripflow.operators.conform import conform_schema as conform_layout
 from tripflow.operators import geo
 from tripflow.operators.geo import build_place_index, distinct_points
 from tripflow.plans import marts
 from tripflow.plans.ingest import ENRICHED_SCHEMA, QUARANTINE_SCHEMA
 from tripflow.plans.ingest import ingest_raw_and_enriched as load_raw_and_enriched
+from tripflow.plans.ingest import ingest_trips as load_files
 from tripflow.plans.ingest import ingest_with_quarantine as load_with_quarantine
 from tripflow.schema import ENRICH_COLUMNS, TRIPS_COLUMNS, TRIPS_SCHEMA
-from tripflow.sources.csv import read_csv_typed, write_csv
+from tripflow.sources.csv import read_csv_text, read_csv_typed, write_csv
 from tripflow.sources.json_lines import read_weekly_export, write_json_lines
 from tripflow.sources.tables import Warehouse, read_source
 from tripflow.workspace import new_folder
@@ -273,3 +274,63 @@ def ingest_raw_and_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
         wh,
     )
     return wh.read("trips_enriched", ENRICHED_SCHEMA)
+
+
+# Repair of the stored trips table.
+
+
+def repair_loaded_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the trips table into a warehouse, then repair it in place.
+
+    The repaired rows are checkpointed before they replace the table, since a
+    table cannot be overwritten while the same job reads it.
+    """
+    wh = _warehouse(spark, "repair")
+    wh.append("trips", _trips(spark, tables_dir), TRIPS_SCHEMA)
+    index = build_place_index(read_source(spark, tables_dir, "places"))
+    repaired = repair.repair_trips(wh.read("trips", TRIPS_SCHEMA), index).checkpoint(eager=True)
+    wh.overwrite("trips", repaired, TRIPS_SCHEMA)
+    return wh.read("trips", TRIPS_SCHEMA)
+
+
+# Resampling.
+
+SEED = 42
+SYNTHETIC_ROWS = 1_000_000
+
+
+def _raw_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _raw(spark, tables_dir).select("region", "origin_coord", "destination_coord", "datetime", "datasource")
+    return raw.select(*[null_tokens_to_null(c).alias(c) for c in raw.columns])
+
+
+def sample_uniform_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return resample.sample_uniform_domain(spark, _raw_text(spark, tables_dir), "region", SYNTHETIC_ROWS, SEED)
+
+
+def sample_by_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return resample.sample_by_frequency(spark, _raw_text(spark, tables_dir), "datasource", SYNTHETIC_ROWS, SEED)
+
+
+def sample_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return resample.sample_timestamps(spark, _trips(spark, tables_dir), SYNTHETIC_ROWS, SEED)
+
+
+def _synthetic_csv(spark: SparkSession, tables_dir: str) -> str:
+    folder = new_folder(spark, "synthetic")
+    rows = resample.synthesize(spark, _raw_text(spark, tables_dir), SYNTHETIC_ROWS, SEED).drop("row_id")
+    write_csv(rows, folder)
+    return folder
+
+
+def synthesize_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the synthetic trips as headered CSV and read them back as text."""
+    return read_csv_text(spark, _synthetic_csv(spark, tables_dir))
+
+
+def ingest_synthetic_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resample synthetic trips to CSV, then load them into an empty trips table."""
+    folder = _synthetic_csv(spark, tables_dir)
+    wh = _warehouse(spark, "synthetic-load")
+    load_files(spark, folder, read_source(spark, tables_dir, "places"), wh)
+    return wh.read("trips", TRIPS_SCHEMA)

@@ -298,3 +298,33 @@ JOB_SQL = {
     "ingest_with_quarantine": INGEST_WITH_QUARANTINE_SQL,
     "conform_schema": CONFORM_SCHEMA_SQL,
 }
+
+_ALL_NULL_TRIP = "(region IS NULL AND origin_coord IS NULL AND destination_coord IS NULL AND departure_time IS NULL AND datasource IS NULL)"
+
+
+def _blank(prefix: str) -> str:
+    return " AND ".join(f"{prefix}_{p} IS NULL" for p in ("city", "country", "latitude", "longitude"))
+
+
+REPAIR_LOADED_TRIPS_SQL = f"""
+WITH kept AS (SELECT row_number() OVER () AS rid, * FROM loaded_trips WHERE NOT {_ALL_NULL_TRIP}),
+ends AS (SELECT rid, 'o' AS col, {null_rule_sql('origin_coord')} AS t FROM kept WHERE {_blank('origin')}
+         UNION ALL SELECT rid, 'd', {null_rule_sql('destination_coord')} FROM kept WHERE {_blank('destination')}),
+pts AS (SELECT * FROM {point_rule_sql('rid, col', 'ends')}),
+near AS (SELECT n.lat, n.lon, p.name, p.cc FROM {NEAREST_SQL.format(points='pts')} n JOIN places p USING (place_id)),
+tagged AS (SELECT pts.rid, pts.col, pts.lat, pts.lon, near.name, near.cc
+           FROM pts JOIN near ON pts.lat = near.lat AND pts.lon = near.lon)
+SELECT k.region, k.origin_coord, k.destination_coord, k.departure_time, k.datasource,
+       CASE WHEN o.rid IS NOT NULL THEN o.name ELSE k.origin_city END AS origin_city,
+       CASE WHEN o.rid IS NOT NULL THEN o.cc ELSE k.origin_country END AS origin_country,
+       CASE WHEN o.rid IS NOT NULL THEN o.lat ELSE k.origin_latitude END AS origin_latitude,
+       CASE WHEN o.rid IS NOT NULL THEN o.lon ELSE k.origin_longitude END AS origin_longitude,
+       CASE WHEN d.rid IS NOT NULL THEN d.name ELSE k.destination_city END AS destination_city,
+       CASE WHEN d.rid IS NOT NULL THEN d.cc ELSE k.destination_country END AS destination_country,
+       CASE WHEN d.rid IS NOT NULL THEN d.lat ELSE k.destination_latitude END AS destination_latitude,
+       CASE WHEN d.rid IS NOT NULL THEN d.lon ELSE k.destination_longitude END AS destination_longitude
+FROM kept k
+LEFT JOIN (SELECT * FROM tagged WHERE col = 'o') o ON o.rid = k.rid
+LEFT JOIN (SELECT * FROM tagged WHERE col = 'd') d ON d.rid = k.rid"""
+
+JOB_SQL["repair_loaded_trips"] = REPAIR_LOADED_TRIPS_SQL
