@@ -40,6 +40,13 @@ _GRID_LIMIT = 1.0e12
 _GUARD = 1.0 - 1.0e-9
 
 
+# Column names of the index tables. The same names are used for every lookup,
+# so the lookups of both trip ends read identical index plans and Spark
+# broadcasts each index once.
+_CI, _CJ, _CANDS = "_tf_cell_i", "_tf_cell_j", "_tf_candidates"
+_PID, _NAME, _CC = "_tf_place_id", "_tf_place_name", "_tf_place_cc"
+
+
 @dataclass(frozen=True)
 class PlaceIndex:
     """Candidate arrays of the place list, one DataFrame per grid level."""
@@ -47,10 +54,13 @@ class PlaceIndex:
     levels: tuple[float, ...]
     grids: tuple[DataFrame, ...]
     everything: DataFrame
-    places: DataFrame
+    names: DataFrame
     broadcast: bool
     empty: bool
 
+    def side(self, df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if self.broadcast else df
+
 
 def _candidate(lat: Column, lon: Column, place_id: Column) -> Column:
     return F.struct(lat.alias("lat"), lon.alias("lon"), place_id.alias("place_id"))
@@ -67,29 +77,30 @@ def build_place_index(
     """
     slim = places.select("place_id", "lat", "lon")
     n_places = slim.count()
+    candidate = _candidate(F.col("lat"), F.col("lon"), F.col("place_id"))
     grids = []
     offsets = [(di, dj) for di in (-1, 0, 1) for dj in (-1, 0, 1)]
     for h in levels:
         ci = F.floor(F.col("lat") / F.lit(h))
         cj = F.floor(F.col("lon") / F.lit(h))
-        block = F.array(
-            *[F.struct((ci + di).alias("ci"), (cj + dj).alias("cj")) for di, dj in offsets]
-        )
+        block = F.array(*[F.struct((ci + di).alias("ci"), (cj + dj).alias("cj")) for di, dj in offsets])
         grid = (
             slim.where((F.abs("lat") < _GRID_LIMIT) & (F.abs("lon") < _GRID_LIMIT))
             .select(F.explode(block).alias("cell"), "place_id", "lat", "lon")
-            .groupBy(F.col("cell.ci").alias("ci"), F.col("cell.cj").alias("cj"))
-            .agg(F.collect_list(_candidate(F.col("lat"), F.col("lon"), F.col("place_id"))).alias("cands"))
+            .groupBy(F.col("cell.ci").alias(_CI), F.col("cell.cj").alias(_CJ))
+            .agg(F.collect_list(candidate).alias(_CANDS))
         )
         grids.append(grid)
-    everything = slim.agg(
-        F.collect_list(_candidate(F.col("lat"), F.col("lon"), F.col("place_id"))).alias("cands")
-    ).select(F.lit(0).cast("long").alias("ci"), F.lit(0).cast("long").alias("cj"), "cands")
+    # The last level holds every place under one key. The key is computed from
+    # the data, not a literal, so the lookup stays an equi-join.
+    zero = (F.col("place_id") * 0).cast("long")
+    everything = slim.groupBy(zero.alias(_CI), zero.alias(_CJ)).agg(F.collect_list(candidate).alias(_CANDS))
+    names = places.select(F.col("place_id").alias(_PID), F.col("name").alias(_NAME), F.col("cc").alias(_CC))
     return PlaceIndex(
         levels=tuple(levels),
         grids=tuple(grids),
         everything=everything,
-        places=places.select("place_id", "name", "cc"),
+        names=names,
         broadcast=n_places <= max_broadcast_places,
         empty=n_places == 0,
     )
@@ -125,8 +136,7 @@ def with_nearest_place(
     plat, plon = F.col(lat), F.col(lon)
     on_grid = plat.isNotNull() & (F.abs(plat) < _GRID_LIMIT) & (F.abs(plon) < _GRID_LIMIT)
     stages = [(h, g) for h, g in zip(index.levels, index.grids)] + [(None, index.everything)]
-    for k, (h, grid) in enumerate(stages):
-        ki, kj, cands = f"{prefix}_ci{k}", f"{prefix}_cj{k}", f"{prefix}_cands{k}"
+    for h, grid in stages:
         open_row = F.col(best_col).isNull()
         if h is None:
             key_i = F.when(open_row & plat.isNotNull(), F.lit(0).cast("long"))
@@ -134,15 +144,11 @@ def with_nearest_place(
         else:
             key_i = F.when(open_row & on_grid, F.floor(plat / F.lit(h)))
             key_j = F.when(open_row & on_grid, F.floor(plon / F.lit(h)))
-        side = grid.select(F.col("ci").alias(ki), F.col("cj").alias(kj), F.col("cands").alias(cands))
-        if index.broadcast:
-            side = F.broadcast(side)
-        out = out.withColumn(ki, key_i).withColumn(kj, key_j)
-        out = out.join(side, on=[ki, kj], how="left")
-        best = _best(F.col(cands), plat, plon)
+        out = out.withColumns({_CI: key_i, _CJ: key_j}).join(index.side(grid), on=[_CI, _CJ], how="left")
+        best = _best(F.col(_CANDS), plat, plon)
         if h is not None:
             best = F.when(best["dist2"] < F.lit(h * h * _GUARD), best)
-        out = out.withColumn(best_col, F.coalesce(F.col(best_col), best)).drop(ki, kj, cands)
+        out = out.withColumn(best_col, F.coalesce(F.col(best_col), best)).drop(_CI, _CJ, _CANDS)
     return (
         out.withColumn(f"{prefix}_place_id", F.col(best_col)["place_id"])
         .withColumn(f"{prefix}_dist2", F.col(best_col)["dist2"])
@@ -152,14 +158,9 @@ def with_nearest_place(
 
 def with_place_names(df: DataFrame, index: PlaceIndex, prefix: str) -> DataFrame:
     """Add ``{prefix}_name`` and ``{prefix}_cc`` for ``{prefix}_place_id``."""
-    names = index.places.select(
-        F.col("place_id").alias(f"{prefix}_place_id"),
-        F.col("name").alias(f"{prefix}_name"),
-        F.col("cc").alias(f"{prefix}_cc"),
-    )
-    if index.broadcast:
-        names = F.broadcast(names)
-    return df.join(names, on=f"{prefix}_place_id", how="left")
+    keyed = df.withColumnRenamed(f"{prefix}_place_id", _PID)
+    named = keyed.join(index.side(index.names), on=_PID, how="left")
+    return named.withColumnsRenamed({_PID: f"{prefix}_place_id", _NAME: f"{prefix}_name", _CC: f"{prefix}_cc"})
 
 
 def nearest_place(points: DataFrame, index: PlaceIndex) -> DataFrame:
