@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 # Cell sizes in degrees, finest first. Each level resolves the points whose
 # nearest place lies within one cell size; the rest fall through.
-DEFAULT_LEVELS = (1.0 / 32.0, 0.25, 2.0, 16.0)
+DEFAULT_LEVELS = (1.0 / 32.0, 1.0 / 8.0, 0.5, 2.0, 8.0, 32.0)
 # Largest place list that is broadcast to every task.
 DEFAULT_MAX_BROADCAST_PLACES = 2_000_000
 # Points beyond this many degrees skip the grid and go straight to the full list.
@@ -43,8 +43,10 @@ _GUARD = 1.0 - 1.0e-9
 # Column names of the index tables. The same names are used for every lookup,
 # so the lookups of both trip ends read identical index plans and Spark
 # broadcasts each index once.
-_CI, _CJ, _CANDS = "_tf_cell_i", "_tf_cell_j", "_tf_candidates"
+_CI, _CJ = "_tf_cell_i", "_tf_cell_j"
+_LATS, _LONS, _IDS = "_tf_lats", "_tf_lons", "_tf_ids"
 _PID, _NAME, _CC = "_tf_place_id", "_tf_place_name", "_tf_place_cc"
+_WIN, _DISTS, _MIN = "_tf_level_winner", "_tf_dists", "_tf_min"
 
 
 @dataclass(frozen=True)
@@ -62,8 +64,21 @@ class PlaceIndex:
         return F.broadcast(df) if self.broadcast else df
 
 
-def _candidate(lat: Column, lon: Column, place_id: Column) -> Column:
-    return F.struct(lat.alias("lat"), lon.alias("lon"), place_id.alias("place_id"))
+def _candidates(grouped) -> DataFrame:
+    """Per cell: latitudes, longitudes and ids of its candidates, ordered by place_id.
+
+    Parallel arrays of primitives keep the per-point scan free of object
+    allocation; the id order makes the first of equally near candidates the
+    one with the lower place_id.
+    """
+    ordered = F.array_sort(F.collect_list(F.struct("place_id", "lat", "lon")))
+    return grouped.agg(ordered.alias("_c")).select(
+        _CI,
+        _CJ,
+        F.transform("_c", lambda c: c["lat"]).alias(_LATS),
+        F.transform("_c", lambda c: c["lon"]).alias(_LONS),
+        F.transform("_c", lambda c: c["place_id"]).alias(_IDS),
+    )
 
 
 def build_place_index(
@@ -77,24 +92,20 @@ def build_place_index(
     """
     slim = places.select("place_id", "lat", "lon")
     n_places = slim.count()
-    candidate = _candidate(F.col("lat"), F.col("lon"), F.col("place_id"))
     grids = []
     offsets = [(di, dj) for di in (-1, 0, 1) for dj in (-1, 0, 1)]
     for h in levels:
         ci = F.floor(F.col("lat") / F.lit(h))
         cj = F.floor(F.col("lon") / F.lit(h))
         block = F.array(*[F.struct((ci + di).alias("ci"), (cj + dj).alias("cj")) for di, dj in offsets])
-        grid = (
-            slim.where((F.abs("lat") < _GRID_LIMIT) & (F.abs("lon") < _GRID_LIMIT))
-            .select(F.explode(block).alias("cell"), "place_id", "lat", "lon")
-            .groupBy(F.col("cell.ci").alias(_CI), F.col("cell.cj").alias(_CJ))
-            .agg(F.collect_list(candidate).alias(_CANDS))
+        exploded = slim.where((F.abs("lat") < _GRID_LIMIT) & (F.abs("lon") < _GRID_LIMIT)).select(
+            F.explode(block).alias("cell"), "place_id", "lat", "lon"
         )
-        grids.append(grid)
+        grids.append(_candidates(exploded.groupBy(F.col("cell.ci").alias(_CI), F.col("cell.cj").alias(_CJ))))
     # The last level holds every place under one key. The key is computed from
     # the data, not a literal, so the lookup stays an equi-join.
     zero = (F.col("place_id") * 0).cast("long")
-    everything = slim.groupBy(zero.alias(_CI), zero.alias(_CJ)).agg(F.collect_list(candidate).alias(_CANDS))
+    everything = _candidates(slim.groupBy(zero.alias(_CI), zero.alias(_CJ)))
     names = places.select(F.col("place_id").alias(_PID), F.col("name").alias(_NAME), F.col("cc").alias(_CC))
     return PlaceIndex(
         levels=tuple(levels),
@@ -106,19 +117,6 @@ def build_place_index(
     )
 
 
-def _best(cands: Column, lat: Column, lon: Column) -> Column:
-    """struct(dist2, place_id) of the nearest candidate; NULL for no candidate."""
-    return F.array_min(
-        F.transform(
-            cands,
-            lambda c: F.struct(
-                ((lat - c["lat"]) * (lat - c["lat"]) + (lon - c["lon"]) * (lon - c["lon"])).alias("dist2"),
-                c["place_id"].alias("place_id"),
-            ),
-        )
-    )
-
-
 def with_nearest_place(
     df: DataFrame, lat: str, lon: str, index: PlaceIndex, prefix: str
 ) -> DataFrame:
@@ -145,10 +143,18 @@ def with_nearest_place(
             key_i = F.when(open_row & on_grid, F.floor(plat / F.lit(h)))
             key_j = F.when(open_row & on_grid, F.floor(plon / F.lit(h)))
         out = out.withColumns({_CI: key_i, _CJ: key_j}).join(index.side(grid), on=[_CI, _CJ], how="left")
-        best = _best(F.col(_CANDS), plat, plon)
+        # Distances are computed once per candidate, in their own projection;
+        # the first position of the least distance names the winner.
+        out = out.withColumn(_DISTS, F.zip_with(F.col(_LATS), F.col(_LONS), lambda a, b: (plat - a) * (plat - a) + (plon - b) * (plon - b)))
+        out = out.withColumn(_MIN, F.array_min(_DISTS)).drop(_LATS, _LONS)
+        winner = F.struct(
+            F.col(_MIN).alias("dist2"), F.element_at(_IDS, F.array_position(_DISTS, F.col(_MIN)).cast("int")).alias("place_id")
+        )
+        out = out.withColumn(_WIN, F.when(F.col(_MIN).isNotNull(), winner)).drop(_CI, _CJ, _IDS, _DISTS, _MIN)
+        win = F.col(_WIN)
         if h is not None:
-            best = F.when(best["dist2"] < F.lit(h * h * _GUARD), best)
-        out = out.withColumn(best_col, F.coalesce(F.col(best_col), best)).drop(_CI, _CJ, _CANDS)
+            win = F.when(win["dist2"] < F.lit(h * h * _GUARD), win)
+        out = out.withColumn(best_col, F.coalesce(F.col(best_col), win)).drop(_WIN)
     return (
         out.withColumn(f"{prefix}_place_id", F.col(best_col)["place_id"])
         .withColumn(f"{prefix}_dist2", F.col(best_col)["dist2"])
