@@ -111,3 +111,60 @@ def coord_format(text: Column | str) -> Column:
         .when(wkt | comma, F.lit("malformed"))
         .otherwise(F.lit("unrecognised"))
     )
+
+
+def with_point(df, text: str, out: str, format_col: str | None = None):
+    """Add ``out``, the ``struct<lat, lon>`` point of column ``text`` (NULL without one).
+
+    The same rule as :func:`parse_point`, computed in successive projections so
+    that every regular expression runs once per row: Spark does not share
+    subexpressions across the branches of a conditional, and one nested
+    expression would repeat them. With ``format_col`` the text's form (as in
+    :func:`coord_format`) is added too.
+    """
+    t = F.col(text)
+    p = f"_tf_{out}"
+    fields = F.split(t, ",", -1)
+    stage1 = df.withColumns(
+        {
+            f"{p}_wkt": F.coalesce(t.rlike(WKT_PATTERN), F.lit(False)),
+            f"{p}_a": F.regexp_extract(t, WKT_PATTERN, 1),
+            f"{p}_b": F.regexp_extract(t, WKT_PATTERN, 2),
+            f"{p}_comma": F.coalesce(F.instr(t, ",") > 0, F.lit(False)),
+            f"{p}_n": F.size(fields),
+            f"{p}_f1": F.regexp_replace(F.get(fields, 0), EDGE_SPACE_PATTERN, ""),
+            f"{p}_f2": F.regexp_replace(F.get(fields, 1), EDGE_SPACE_PATTERN, ""),
+        }
+    )
+    wkt, comma = F.col(f"{p}_wkt"), F.col(f"{p}_comma")
+    a, b, f1, f2 = (F.col(f"{p}_{k}") for k in ("a", "b", "f1", "f2"))
+    wkt_ok = a.rlike(WKT_NUMBER_PATTERN) & b.rlike(WKT_NUMBER_PATTERN)
+    pair_ok = (F.col(f"{p}_n") == 2) & f1.rlike(PAIR_NUMBER_PATTERN) & f2.rlike(PAIR_NUMBER_PATTERN)
+    stage2 = stage1.withColumns(
+        {
+            f"{p}_lat": F.when(wkt, F.when(wkt_ok, b.try_cast("double"))).when(comma, F.when(pair_ok, f1.try_cast("double"))),
+            f"{p}_lon": F.when(wkt, F.when(wkt_ok, a.try_cast("double"))).when(comma, F.when(pair_ok, f2.try_cast("double"))),
+        }
+    )
+    lat, lon = F.col(f"{p}_lat"), F.col(f"{p}_lon")
+    ok = F.coalesce(_finite(lat) & _finite(lon), F.lit(False))
+    stage3 = stage2.withColumn(f"{p}_ok", ok)
+    point = F.when(F.col(f"{p}_ok"), F.struct(_unsigned_zero(lat).alias("lat"), _unsigned_zero(lon).alias("lon")))
+    added = {out: point}
+    if format_col:
+        added[format_col] = (
+            F.when(null_tokens_to_null(t).isNull(), F.lit("missing"))
+            .when(wkt & F.col(f"{p}_ok"), F.lit("wkt"))
+            .when(F.col(f"{p}_ok"), F.lit("pair"))
+            .when(wkt | comma, F.lit("malformed"))
+            .otherwise(F.lit("unrecognised"))
+        )
+    temps = [f"{p}_{k}" for k in ("wkt", "a", "b", "comma", "n", "f1", "f2", "lat", "lon", "ok")]
+    return stage3.withColumns(added).drop(*temps)
+
+
+def with_points(df, columns: dict[str, str]):
+    """Add several points at once: ``{out: text column}``."""
+    for out, text in columns.items():
+        df = with_point(df, text, out)
+    return df

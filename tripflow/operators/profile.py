@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.coords import coord_format, parse_point
+from tripflow.functions.coords import with_point
 from tripflow.functions.nulls import null_tokens_to_null
 
 
 def coordinate_format_profile(raw: DataFrame, columns: tuple[str, ...] = ("origin_coord", "destination_coord")) -> DataFrame:
     """coord_column, format, row_count: how many rows of each column take each form."""
+    df = raw.select(*columns)
+    for c in columns:
+        df = with_point(df, c, f"_tf_{c}_point", format_col=f"_tf_{c}_format")
     cells = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("coord_column"), coord_format(c).alias("format")) for c in columns])
+        F.array(*[F.struct(F.lit(c).alias("coord_column"), F.col(f"_tf_{c}_format").alias("format")) for c in columns])
     ).alias("cell")
     return (
-        raw.select(cells)
+        df.select(cells)
         .groupBy(F.col("cell.coord_column").alias("coord_column"), F.col("cell.format").alias("format"))
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
@@ -40,9 +43,9 @@ def approx_distinct_points(raw: DataFrame, relative_error: float = 0.01) -> Data
     HyperLogLog sketches merge map-side, so a hot region costs one small
     sketch per task, never a shuffle of its points.
     """
-    region = null_tokens_to_null("region").alias("region")
-    point = parse_point("origin_coord")
-    return raw.groupBy(region).agg(
+    pts = with_point(raw.select(null_tokens_to_null("region").alias("region"), "origin_coord"), "origin_coord", "point")
+    point = F.col("point")
+    return pts.groupBy("region").agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct(point, rsd=relative_error).cast("long").alias("distinct_origins"),
     )

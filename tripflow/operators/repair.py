@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.coords import parse_point
+from tripflow.functions.coords import with_point
 from tripflow.functions.nulls import null_tokens_to_null
 from tripflow.operators.geo import PlaceIndex, enrich_endpoints
 from tripflow.schema import TRIP_TEXT_COLUMNS, TRIPS_COLUMNS
@@ -37,9 +37,9 @@ def repair_trips(trips: DataFrame, index: PlaceIndex) -> DataFrame:
         blank = F.lit(True)
         for part in _PARTS:
             blank = blank & F.col(f"{prefix}_{part}").isNull()
-        point = parse_point(null_tokens_to_null(f"{prefix}_coord"))
         needs[prefix] = f"_{prefix}_needs"
-        kept = kept.withColumn(f"_{prefix}_point", F.when(blank, point)).withColumn(
+        kept = with_point(kept.withColumn(f"_{prefix}_text", F.when(blank, null_tokens_to_null(f"{prefix}_coord"))), f"_{prefix}_text", f"_{prefix}_point")
+        kept = kept.drop(f"_{prefix}_text").withColumn(
             needs[prefix], F.col(f"_{prefix}_point").isNotNull()
         )
         for part in _PARTS:

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripflow.functions.coords import parse_point
+from tripflow.functions.coords import with_point
 from tripflow.functions.timeparts import parse_departure
 from tripflow.operators.conform import conform_schema
 from tripflow.operators.geo import PlaceIndex, build_place_index, enrich_endpoints
+from tripflow.operators.partitioning import spread
 from tripflow.schema import TRIP_TEXT_COLUMNS, TRIPS_COLUMNS, TRIPS_SCHEMA
 from tripflow.sources.csv import apply_null_rule, read_csv_text
 from tripflow.sources.tables import Warehouse
@@ -45,14 +46,9 @@ def trip_rows(text: DataFrame, index: PlaceIndex, keep: tuple[str, ...] = ()) ->
     Applies the trip-file null rule, parses the departure and both points and
     adds the nearest places. Returns ``keep`` columns, then the 13 trips columns.
     """
-    df = apply_null_rule(text, TRIP_TEXT_COLUMNS)
-    df = df.withColumns(
-        {
-            "departure_time": parse_departure("departure_time"),
-            "origin_point": parse_point("origin_coord"),
-            "destination_point": parse_point("destination_coord"),
-        }
-    )
+    df = apply_null_rule(spread(text), TRIP_TEXT_COLUMNS)
+    df = df.withColumn("departure_time", parse_departure("departure_time"))
+    df = with_point(with_point(df, "origin_coord", "origin_point"), "destination_coord", "destination_point")
     df = enrich_endpoints(df, index)
     return df.select(*keep, *TRIPS_COLUMNS)
 
@@ -155,13 +151,16 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-def rejection_reason(origin_coord: str, destination_coord: str, departure: str) -> F.Column:
-    """The first failing check: 'origin', 'destination' or 'departure'; NULL when valid."""
-    return (
-        F.when(parse_point(origin_coord).isNull(), F.lit("origin"))
-        .when(parse_point(destination_coord).isNull(), F.lit("destination"))
-        .when(parse_departure(departure).isNull(), F.lit("departure"))
+def with_rejection_reason(df: DataFrame, origin_coord: str, destination_coord: str, departure: str) -> DataFrame:
+    """Add ``reason``: the first failing check, 'origin', 'destination' or 'departure'; NULL when valid."""
+    checked = with_point(with_point(df, origin_coord, "_tf_origin"), destination_coord, "_tf_destination")
+    checked = checked.withColumn("_tf_departure", parse_departure(departure))
+    reason = (
+        F.when(F.col("_tf_origin").isNull(), F.lit("origin"))
+        .when(F.col("_tf_destination").isNull(), F.lit("destination"))
+        .when(F.col("_tf_departure").isNull(), F.lit("departure"))
     )
+    return checked.withColumn("reason", reason).drop("_tf_origin", "_tf_destination", "_tf_departure")
 
 
 def ingest_with_quarantine(
@@ -178,8 +177,7 @@ def ingest_with_quarantine(
     The quarantine table keeps the text exactly as given, with the reason.
     """
     index = places if isinstance(places, PlaceIndex) else build_place_index(places)
-    reason = rejection_reason("origin_coord", "destination_coord", "datetime")
-    judged = raw.withColumn("reason", reason)
+    judged = with_rejection_reason(spread(raw), "origin_coord", "destination_coord", "datetime")
     accepted = judged.where(F.col("reason").isNull()).drop("reason", "file_id", "line_no")
     result = load_trip_text(accepted, index, warehouse, table)
     warehouse.create_if_absent(quarantine, QUARANTINE_SCHEMA)

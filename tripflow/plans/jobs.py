@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.coords import parse_point
+from tripflow.functions.coords import with_point
 from tripflow.functions.nulls import null_tokens_to_null
 from tripflow.functions.timeparts import departure_hour, parse_departure, time_of_day, week_start
 from tripflow.operators import analytics, profile, repair, resample
 from tripflow.operators.conform import conform_schema as conform_layout
 from tripflow.operators import geo
 from tripflow.operators.geo import build_place_index, distinct_points
+from tripflow.operators.partitioning import spread
 from tripflow.plans import marts
 from tripflow.plans.ingest import ENRICHED_SCHEMA, QUARANTINE_SCHEMA
 from tripflow.plans.ingest import ingest_raw_and_enriched as load_raw_and_enriched
@@ -45,7 +46,7 @@ def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_source(spark, tables_dir, "raw_trips")
+    return spread(read_source(spark, tables_dir, "raw_trips"))
 
 
 def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
@@ -190,8 +191,8 @@ def append_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_coords(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = _raw(spark, tables_dir)
-    o, d = parse_point("origin_coord"), parse_point("destination_coord")
+    raw = with_point(with_point(_raw(spark, tables_dir), "origin_coord", "o"), "destination_coord", "d")
+    o, d = F.col("o"), F.col("d")
     return raw.select(
         "file_id",
         "line_no",
@@ -234,20 +235,14 @@ def approx_distinct_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nearest_place(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = _raw(spark, tables_dir).select(
-        parse_point("origin_coord").alias("o"), parse_point("destination_coord").alias("d")
-    )
+    raw = with_point(with_point(_raw(spark, tables_dir), "origin_coord", "o"), "destination_coord", "d")
     index = build_place_index(read_source(spark, tables_dir, "places"))
     return geo.nearest_place(distinct_points(raw, ["o", "d"]), index)
 
 
 def enrich_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = _raw(spark, tables_dir).select(
-        "file_id",
-        "line_no",
-        parse_point("origin_coord").alias("origin_point"),
-        parse_point("destination_coord").alias("destination_point"),
-    )
+    raw = _raw(spark, tables_dir).select("file_id", "line_no", "origin_coord", "destination_coord")
+    raw = with_point(with_point(raw, "origin_coord", "origin_point"), "destination_coord", "destination_point")
     index = build_place_index(read_source(spark, tables_dir, "places"))
     enriched = geo.enrich_endpoints(raw, index)
     return enriched.select("file_id", "line_no", *ENRICH_COLUMNS)
@@ -288,7 +283,7 @@ def repair_loaded_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _warehouse(spark, "repair")
     wh.append("trips", _trips(spark, tables_dir), TRIPS_SCHEMA)
     index = build_place_index(read_source(spark, tables_dir, "places"))
-    repaired = repair.repair_trips(wh.read("trips", TRIPS_SCHEMA), index).checkpoint(eager=True)
+    repaired = repair.repair_trips(spread(wh.read("trips", TRIPS_SCHEMA)), index).checkpoint(eager=True)
     wh.overwrite("trips", repaired, TRIPS_SCHEMA)
     return wh.read("trips", TRIPS_SCHEMA)
 

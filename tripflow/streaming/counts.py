@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tripflow.functions.coords import parse_point
+from tripflow.functions.coords import with_point
 from tripflow.functions.nulls import null_tokens_to_null
 from tripflow.functions.timeparts import daily_rate, parse_departure, time_of_day, week_start
 from tripflow.operators.geo import PlaceIndex, build_place_index, enrich_endpoints
@@ -30,11 +30,8 @@ def weekly_region_counts(raw: DataFrame) -> DataFrame:
 
 def route_counts(raw: DataFrame, index: PlaceIndex) -> DataFrame:
     """origin_city, destination_city, time_of_day, trip_count over raw trip rows."""
-    rows = raw.select(
-        parse_point("origin_coord").alias("origin_point"),
-        parse_point("destination_coord").alias("destination_point"),
-        parse_departure("datetime").alias("departure_time"),
-    )
+    rows = raw.select("origin_coord", "destination_coord", parse_departure("datetime").alias("departure_time"))
+    rows = with_point(with_point(rows, "origin_coord", "origin_point"), "destination_coord", "destination_point")
     rows = enrich_endpoints(rows, index)
     return rows.groupBy(
         "origin_city", "destination_city", time_of_day("departure_time").alias("time_of_day")
