@@ -168,3 +168,19 @@ def with_points(df, columns: dict[str, str]):
     for out, text in columns.items():
         df = with_point(df, text, out)
     return df
+
+
+def point_from_wkt(text: Column | str) -> Column:
+    """The point of rule 1 alone (WKT text, longitude first); NULL otherwise."""
+    t = _col(text)
+    wkt, lat, lon = _wkt_parts(t)
+    ok = wkt & _finite(lat) & _finite(lon)
+    return F.when(ok, F.struct(_unsigned_zero(lat).alias("lat"), _unsigned_zero(lon).alias("lon")))
+
+
+def point_from_pair(text: Column | str) -> Column:
+    """The point of rule 2 alone (``lat,lon`` text, latitude first); NULL otherwise."""
+    t = _col(text)
+    comma, lat, lon = _pair_parts(t)
+    ok = comma & _finite(lat) & _finite(lon)
+    return F.when(ok, F.struct(_unsigned_zero(lat).alias("lat"), _unsigned_zero(lon).alias("lon")))

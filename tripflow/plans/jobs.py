@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.coords import with_point
+from tripflow.functions.coords import point_from_pair, point_from_wkt, with_point
 from tripflow.functions.nulls import null_tokens_to_null
 from tripflow.functions.timeparts import departure_hour, parse_departure, time_of_day, week_start
+from tripflow.functions.timeparts import timestamp_text as ts_text
 from tripflow.operators import analytics, profile, repair, resample
 from tripflow.operators.conform import conform_schema as conform_layout
+from tripflow.operators.conform import fold_column_names
 from tripflow.operators import geo
 from tripflow.operators.geo import build_place_index, distinct_points
 from tripflow.operators.partitioning import spread
@@ -329,3 +331,38 @@ def ingest_synthetic_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _warehouse(spark, "synthetic-load")
     load_files(spark, folder, read_source(spark, tables_dir, "places"), wh)
     return wh.read("trips", TRIPS_SCHEMA)
+
+
+# Single steps of a load, each over whole tables.
+
+
+def coords_from_wkt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Origin and destination points of raw rows by the WKT rule alone."""
+    raw = _raw(spark, tables_dir)
+    o, d = point_from_wkt("origin_coord"), point_from_wkt("destination_coord")
+    return raw.select("file_id", "line_no", o["lat"].alias("origin_lat"), o["lon"].alias("origin_lon"),
+                      d["lat"].alias("destination_lat"), d["lon"].alias("destination_lon"))
+
+
+def coords_from_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Origin and destination points of raw rows by the ``lat,lon`` rule alone."""
+    raw = _raw(spark, tables_dir)
+    o, d = point_from_pair("origin_coord"), point_from_pair("destination_coord")
+    return raw.select("file_id", "line_no", o["lat"].alias("origin_lat"), o["lon"].alias("origin_lon"),
+                      d["lat"].alias("destination_lat"), d["lon"].alias("destination_lon"))
+
+
+def geocode_distinct_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """lat, lon, city and country of each distinct point over both trip ends, resolved once."""
+    return nearest_place(spark, tables_dir).select("lat", "lon", F.col("name").alias("city"), F.col("cc").alias("country"))
+
+
+def timestamp_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departure text read as a wall-clock time and written back to the second."""
+    raw = _raw(spark, tables_dir).select("file_id", "line_no", parse_departure("datetime").alias("departure_time"))
+    return raw.select("file_id", "line_no", "departure_time", ts_text("departure_time").alias("departure_text"))
+
+
+def normalize_column_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upload rows with every column name folded to lower case, values unchanged."""
+    return fold_column_names(read_source(spark, tables_dir, "upload_trips"))

@@ -328,3 +328,60 @@ LEFT JOIN (SELECT * FROM tagged WHERE col = 'o') o ON o.rid = k.rid
 LEFT JOIN (SELECT * FROM tagged WHERE col = 'd') d ON d.rid = k.rid"""
 
 JOB_SQL["repair_loaded_trips"] = REPAIR_LOADED_TRIPS_SQL
+
+_WKT_ONLY = f"""(SELECT file_id, line_no, col,
+    CASE WHEN wkt AND isfinite(lat0) AND isfinite(lon0) THEN (CASE WHEN lat0 = 0 THEN 0.0 ELSE lat0 END) END AS lat,
+    CASE WHEN wkt AND isfinite(lat0) AND isfinite(lon0) THEN (CASE WHEN lon0 = 0 THEN 0.0 ELSE lon0 END) END AS lon
+  FROM (SELECT file_id, line_no, col, coalesce(regexp_matches(t, {_WKT}), false) AS wkt,
+          CASE WHEN regexp_matches(regexp_extract(t, {_WKT}, 1), {_WKT_NUM}) AND regexp_matches(regexp_extract(t, {_WKT}, 2), {_WKT_NUM})
+               THEN TRY_CAST(regexp_extract(t, {_WKT}, 2) AS DOUBLE) END AS lat0,
+          CASE WHEN regexp_matches(regexp_extract(t, {_WKT}, 1), {_WKT_NUM}) AND regexp_matches(regexp_extract(t, {_WKT}, 2), {_WKT_NUM})
+               THEN TRY_CAST(regexp_extract(t, {_WKT}, 1) AS DOUBLE) END AS lon0
+        FROM {_ENDS}))"""
+
+_PAIR_ONLY = f"""(SELECT file_id, line_no, col,
+    CASE WHEN isfinite(lat0) AND isfinite(lon0) THEN (CASE WHEN lat0 = 0 THEN 0.0 ELSE lat0 END) END AS lat,
+    CASE WHEN isfinite(lat0) AND isfinite(lon0) THEN (CASE WHEN lon0 = 0 THEN 0.0 ELSE lon0 END) END AS lon
+  FROM (SELECT file_id, line_no, col,
+          CASE WHEN len(f) = 2 AND regexp_matches(f1, {_PAIR_NUM}) AND regexp_matches(f2, {_PAIR_NUM}) THEN TRY_CAST(f1 AS DOUBLE) END AS lat0,
+          CASE WHEN len(f) = 2 AND regexp_matches(f1, {_PAIR_NUM}) AND regexp_matches(f2, {_PAIR_NUM}) THEN TRY_CAST(f2 AS DOUBLE) END AS lon0
+        FROM (SELECT file_id, line_no, col, string_split(t, ',') AS f,
+                     regexp_replace(string_split(t, ',')[1], '^\\s+|\\s+$', '', 'g') AS f1,
+                     regexp_replace(string_split(t, ',')[2], '^\\s+|\\s+$', '', 'g') AS f2
+              FROM {_ENDS} WHERE strpos(t, ',') > 0)))"""
+
+
+def _by_end(points: str) -> str:
+    return f"""
+SELECT r.file_id, r.line_no, o.lat AS origin_lat, o.lon AS origin_lon, d.lat AS destination_lat, d.lon AS destination_lon
+FROM raw_trips r
+LEFT JOIN (SELECT * FROM {points} WHERE col = 'origin_coord') o ON o.file_id = r.file_id AND o.line_no = r.line_no
+LEFT JOIN (SELECT * FROM {points} WHERE col = 'destination_coord') d ON d.file_id = r.file_id AND d.line_no = r.line_no"""
+
+
+COORDS_FROM_WKT_SQL = _by_end(_WKT_ONLY)
+
+COORDS_FROM_PAIR_SQL = _by_end(_PAIR_ONLY)
+
+GEOCODE_DISTINCT_POINTS_SQL = f"""
+SELECT n.lat, n.lon, p.name AS city, p.cc AS country
+FROM {NEAREST_SQL.format(points=_RAW_POINTS)} n JOIN places p USING (place_id)"""
+
+TIMESTAMP_TEXT_SQL = f"""
+SELECT file_id, line_no, ts AS departure_time, strftime(ts, '%Y-%m-%d %H:%M:%S') AS departure_text
+FROM (SELECT file_id, line_no, {departure_sql('datetime')} AS ts FROM raw_trips)"""
+
+NORMALIZE_COLUMN_NAMES_SQL = """
+SELECT file_id, line_no, DATASOURCE AS datasource, Region AS region, departure_time,
+       ORIGIN_COORD AS origin_coord, Destination_Coord AS destination_coord, notes
+FROM upload_trips"""
+
+JOB_SQL.update(
+    {
+        "coords_from_wkt": COORDS_FROM_WKT_SQL,
+        "coords_from_pair": COORDS_FROM_PAIR_SQL,
+        "geocode_distinct_points": GEOCODE_DISTINCT_POINTS_SQL,
+        "timestamp_text": TIMESTAMP_TEXT_SQL,
+        "normalize_column_names": NORMALIZE_COLUMN_NAMES_SQL,
+    }
+)
