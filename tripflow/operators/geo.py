@@ -130,35 +130,32 @@ def with_nearest_place(
         return df.withColumn(f"{prefix}_place_id", F.lit(None).cast("long")).withColumn(
             f"{prefix}_dist2", F.lit(None).cast("double")
         )
-    out = df.withColumn(best_col, F.lit(None).cast("struct<dist2:double,place_id:bigint>"))
+    keep = [c for c in df.columns if c != best_col]
+    out = df.select(*keep, F.lit(None).cast("struct<dist2:double,place_id:bigint>").alias(best_col))
     plat, plon = F.col(lat), F.col(lon)
     on_grid = plat.isNotNull() & (F.abs(plat) < _GRID_LIMIT) & (F.abs(plon) < _GRID_LIMIT)
     stages = [(h, g) for h, g in zip(index.levels, index.grids)] + [(None, index.everything)]
+    best = F.col(best_col)
     for h, grid in stages:
-        open_row = F.col(best_col).isNull()
+        open_row = best.isNull()
         if h is None:
             key_i = F.when(open_row & plat.isNotNull(), F.lit(0).cast("long"))
             key_j = key_i
         else:
             key_i = F.when(open_row & on_grid, F.floor(plat / F.lit(h)))
             key_j = F.when(open_row & on_grid, F.floor(plon / F.lit(h)))
-        out = out.withColumns({_CI: key_i, _CJ: key_j}).join(index.side(grid), on=[_CI, _CJ], how="left")
+        out = out.select(*keep, best_col, key_i.alias(_CI), key_j.alias(_CJ)).join(index.side(grid), on=[_CI, _CJ], how="left")
         # Distances are computed once per candidate, in their own projection;
-        # the first position of the least distance names the winner.
-        out = out.withColumn(_DISTS, F.zip_with(F.col(_LATS), F.col(_LONS), lambda a, b: (plat - a) * (plat - a) + (plon - b) * (plon - b)))
-        out = out.withColumn(_MIN, F.array_min(_DISTS)).drop(_LATS, _LONS)
-        winner = F.struct(
-            F.col(_MIN).alias("dist2"), F.element_at(_IDS, F.array_position(_DISTS, F.col(_MIN)).cast("int")).alias("place_id")
-        )
-        out = out.withColumn(_WIN, F.when(F.col(_MIN).isNotNull(), winner)).drop(_CI, _CJ, _IDS, _DISTS, _MIN)
-        win = F.col(_WIN)
-        if h is not None:
-            win = F.when(win["dist2"] < F.lit(h * h * _GUARD), win)
-        out = out.withColumn(best_col, F.coalesce(F.col(best_col), win)).drop(_WIN)
-    return (
-        out.withColumn(f"{prefix}_place_id", F.col(best_col)["place_id"])
-        .withColumn(f"{prefix}_dist2", F.col(best_col)["dist2"])
-        .drop(best_col)
+        # the first position of the least distance names the winner, which is
+        # kept only when it is closer than the cell size.
+        dists = F.zip_with(F.col(_LATS), F.col(_LONS), lambda a, b: (plat - a) * (plat - a) + (plon - b) * (plon - b))
+        out = out.select(*keep, best_col, _IDS, dists.alias(_DISTS))
+        least = F.array_min(_DISTS)
+        winner = F.struct(least.alias("dist2"), F.element_at(_IDS, F.array_position(_DISTS, least).cast("int")).alias("place_id"))
+        accept = least.isNotNull() if h is None else least < F.lit(h * h * _GUARD)
+        out = out.select(*keep, F.coalesce(best, F.when(accept, winner)).alias(best_col))
+    return out.select(
+        *keep, best["place_id"].alias(f"{prefix}_place_id"), best["dist2"].alias(f"{prefix}_dist2")
     )
 
 
@@ -225,3 +222,31 @@ def enrich_endpoints(
             .drop(f"_{prefix}_place_id", f"_{prefix}_dist2")
         )
     return out
+
+
+def geocode_audit(trips: DataFrame, index: PlaceIndex) -> DataFrame:
+    """region, trip_end, checked, mismatched: how often stored places are not the nearest.
+
+    For each trip end with a stored point and city, the nearest place to the
+    stored point is looked up again; a row is mismatched when the stored city
+    or country differs from that place's name or code.
+    """
+    out = trips
+    for prefix in ("origin", "destination"):
+        has = F.col(f"{prefix}_latitude").isNotNull() & F.col(f"{prefix}_longitude").isNotNull() & F.col(f"{prefix}_city").isNotNull()
+        out = out.withColumns(
+            {f"_a_{prefix}_lat": F.when(has, F.col(f"{prefix}_latitude")), f"_a_{prefix}_lon": F.when(has, F.col(f"{prefix}_longitude"))}
+        )
+        out = with_place_names(with_nearest_place(out, f"_a_{prefix}_lat", f"_a_{prefix}_lon", index, f"_a_{prefix}"), index, f"_a_{prefix}")
+    ends = []
+    for prefix in ("origin", "destination"):
+        checked = F.col(f"_a_{prefix}_lat").isNotNull()
+        differs = ~F.col(f"{prefix}_city").eqNullSafe(F.col(f"_a_{prefix}_name")) | ~F.col(f"{prefix}_country").eqNullSafe(
+            F.col(f"_a_{prefix}_cc")
+        )
+        ends.append(F.struct(F.lit(prefix).alias("trip_end"), checked.alias("checked"), (checked & differs).alias("mismatched")))
+    cells = out.select("region", F.explode(F.array(*ends)).alias("e"))
+    return cells.groupBy("region", F.col("e.trip_end").alias("trip_end")).agg(
+        F.count(F.when(F.col("e.checked"), F.lit(1))).alias("checked"),
+        F.count(F.when(F.col("e.mismatched"), F.lit(1))).alias("mismatched"),
+    )

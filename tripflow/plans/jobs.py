@@ -366,3 +366,9 @@ def timestamp_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def normalize_column_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upload rows with every column name folded to lower case, values unchanged."""
     return fold_column_names(read_source(spark, tables_dir, "upload_trips"))
+
+
+def geocode_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region and trip end: stored places checked against the nearest place, and mismatches."""
+    index = build_place_index(read_source(spark, tables_dir, "places"))
+    return geo.geocode_audit(spread(_trips(spark, tables_dir)), index)

@@ -385,3 +385,25 @@ JOB_SQL.update(
         "normalize_column_names": NORMALIZE_COLUMN_NAMES_SQL,
     }
 )
+
+_AUDIT_ENDS = """(SELECT row_number() OVER () AS rid, * FROM loaded_trips)"""
+
+GEOCODE_AUDIT_SQL = f"""
+WITH t AS {_AUDIT_ENDS},
+ends AS (SELECT rid, region, 'origin' AS trip_end, origin_city AS city, origin_country AS cc,
+                CASE WHEN origin_latitude IS NOT NULL AND origin_longitude IS NOT NULL AND origin_city IS NOT NULL THEN origin_latitude END AS lat,
+                CASE WHEN origin_latitude IS NOT NULL AND origin_longitude IS NOT NULL AND origin_city IS NOT NULL THEN origin_longitude END AS lon
+         FROM t
+         UNION ALL
+         SELECT rid, region, 'destination', destination_city, destination_country,
+                CASE WHEN destination_latitude IS NOT NULL AND destination_longitude IS NOT NULL AND destination_city IS NOT NULL THEN destination_latitude END,
+                CASE WHEN destination_latitude IS NOT NULL AND destination_longitude IS NOT NULL AND destination_city IS NOT NULL THEN destination_longitude END
+         FROM t),
+near AS (SELECT n.lat, n.lon, p.name, p.cc FROM {NEAREST_SQL.format(points='ends')} n JOIN places p USING (place_id))
+SELECT e.region, e.trip_end,
+       count(*) FILTER (WHERE e.lat IS NOT NULL) AS checked,
+       count(*) FILTER (WHERE e.lat IS NOT NULL AND (e.city IS DISTINCT FROM near.name OR e.cc IS DISTINCT FROM near.cc)) AS mismatched
+FROM ends e LEFT JOIN near ON e.lat = near.lat AND e.lon = near.lon
+GROUP BY 1, 2"""
+
+JOB_SQL["geocode_audit"] = GEOCODE_AUDIT_SQL
