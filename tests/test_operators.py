@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -244,3 +245,22 @@ def test_filters_reach_the_scan(spark, sf001):
     assert "EqualTo(region,Velmora)" in plan
     plan = formatted_plan(jobs.weekly_avg_region(spark, sf001))
     assert "ReadSchema: struct<region:string,departure_time:timestamp_ntz>" in plan
+
+
+def test_dedupe_removes_only_reloaded_batches(spark):
+    from tripflow.operators.dedupe import dedupe_double_loads
+
+    rng = random.Random(3)
+    rows = [(f"r{i % 7}", f"POINT ({rng.random()} {rng.random()})", i) for i in range(400)]
+    # Scattered repeats and NULL-only rows are ordinary content and stay.
+    rows[50] = rows[10]
+    rows[300] = rows[120]
+    rows[201] = (None, None, None)
+    rows[202] = (None, None, None)
+    reloaded = rows[100:140]
+    table = rows[:260] + reloaded + rows[260:]
+    folder = new_folder(spark, "test-dedupe")
+    spark.createDataFrame(table, "region string, coord string, n int").coalesce(1).write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    out = dedupe_double_loads(stored, batch_size=40).collect()
+    assert Counter(tuple(r) for r in out) == Counter(rows)

@@ -16,7 +16,7 @@ from tripflow.functions.coords import point_from_pair, point_from_wkt, with_poin
 from tripflow.functions.nulls import null_tokens_to_null
 from tripflow.functions.timeparts import departure_hour, parse_departure, time_of_day, week_start
 from tripflow.functions.timeparts import timestamp_text as ts_text
-from tripflow.operators import analytics, profile, repair, resample
+from tripflow.operators import analytics, dedupe, profile, repair, resample
 from tripflow.operators.conform import conform_schema as conform_layout
 from tripflow.operators.conform import fold_column_names
 from tripflow.operators import geo
@@ -372,3 +372,11 @@ def geocode_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per region and trip end: stored places checked against the nearest place, and mismatches."""
     index = build_place_index(read_source(spark, tables_dir, "places"))
     return geo.geocode_audit(spread(_trips(spark, tables_dir)), index)
+
+
+def dedupe_double_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trips table without the rows of upload batches loaded twice."""
+    stored = read_source(spark, tables_dir, "loaded_trips")
+    return dedupe.dedupe_double_loads(stored.select(*TRIPS_COLUMNS)).select(
+        *[F.col(c).cast(TRIPS_SCHEMA[c].dataType) for c in TRIPS_COLUMNS]
+    )
