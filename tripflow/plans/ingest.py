@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,17 +41,25 @@ METRICS_SCHEMA = T.StructType(
 _TEXT_NO_TIME = [c for c in TRIP_TEXT_COLUMNS if c != "departure_time"]
 
 
+def parse_trip_text(text: DataFrame) -> DataFrame:
+    """Conformed text rows with the null rule applied, the departure parsed and both points added."""
+    df = apply_null_rule(spread(text), TRIP_TEXT_COLUMNS)
+    df = df.withColumn("departure_time", parse_departure("departure_time"))
+    return with_point(with_point(df, "origin_coord", "origin_point"), "destination_coord", "destination_point")
+
+
+def finish_trip_rows(parsed: DataFrame, index: PlaceIndex, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Trips rows from parsed rows: nearest places added, ``keep`` then the 13 trips columns."""
+    return enrich_endpoints(parsed, index).select(*keep, *TRIPS_COLUMNS)
+
+
 def trip_rows(text: DataFrame, index: PlaceIndex, keep: tuple[str, ...] = ()) -> DataFrame:
     """Trips rows from conformed text rows (departure still text).
 
     Applies the trip-file null rule, parses the departure and both points and
     adds the nearest places. Returns ``keep`` columns, then the 13 trips columns.
     """
-    df = apply_null_rule(spread(text), TRIP_TEXT_COLUMNS)
-    df = df.withColumn("departure_time", parse_departure("departure_time"))
-    df = with_point(with_point(df, "origin_coord", "origin_point"), "destination_coord", "destination_point")
-    df = enrich_endpoints(df, index)
-    return df.select(*keep, *TRIPS_COLUMNS)
+    return finish_trip_rows(parse_trip_text(text), index, keep)
 
 
 def metric_columns() -> list[F.Column]:
@@ -151,18 +160,6 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-def with_rejection_reason(df: DataFrame, origin_coord: str, destination_coord: str, departure: str) -> DataFrame:
-    """Add ``reason``: the first failing check, 'origin', 'destination' or 'departure'; NULL when valid."""
-    checked = with_point(with_point(df, origin_coord, "_tf_origin"), destination_coord, "_tf_destination")
-    checked = checked.withColumn("_tf_departure", parse_departure(departure))
-    reason = (
-        F.when(F.col("_tf_origin").isNull(), F.lit("origin"))
-        .when(F.col("_tf_destination").isNull(), F.lit("destination"))
-        .when(F.col("_tf_departure").isNull(), F.lit("departure"))
-    )
-    return checked.withColumn("reason", reason).drop("_tf_origin", "_tf_destination", "_tf_departure")
-
-
 def ingest_with_quarantine(
     raw: DataFrame,
     places: DataFrame | PlaceIndex,
@@ -173,16 +170,38 @@ def ingest_with_quarantine(
     """Append valid rows, enriched, and quarantine rows lacking a point or a time.
 
     ``raw`` holds ``file_id``, ``line_no`` and the five text columns of a
-    landing file. Rows are judged one by one after the trip-file null rule.
-    The quarantine table keeps the text exactly as given, with the reason.
+    landing file. Rows are judged one by one after the trip-file null rule:
+    the reason is the first failing check of 'origin', 'destination' and
+    'departure'. The quarantine table keeps the text exactly as given, with the
+    reason. Rows are parsed once; the parsed rows are persisted while both
+    tables are written, and recomputed from the source if an executor is lost.
     """
     index = places if isinstance(places, PlaceIndex) else build_place_index(places)
-    judged = with_rejection_reason(spread(raw), "origin_coord", "destination_coord", "datetime")
-    accepted = judged.where(F.col("reason").isNull()).drop("reason", "file_id", "line_no")
-    result = load_trip_text(accepted, index, warehouse, table)
-    warehouse.create_if_absent(quarantine, QUARANTINE_SCHEMA)
-    quarantine_id = warehouse.append(quarantine, judged.where(F.col("reason").isNotNull()), QUARANTINE_SCHEMA)
-    return result, quarantine_id
+    text_columns = ["region", "origin_coord", "destination_coord", "datetime", "datasource"]
+    originals = {f"_raw_{c}": F.col(c) for c in text_columns}
+    conformed = conform_schema(raw.withColumns(originals), keep=("file_id", "line_no", *originals))
+    parsed = parse_trip_text(conformed)
+    reason = (
+        F.when(F.col("origin_point").isNull(), F.lit("origin"))
+        .when(F.col("destination_point").isNull(), F.lit("destination"))
+        .when(F.col("departure_time").isNull(), F.lit("departure"))
+    )
+    judged = parsed.withColumn("reason", reason).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        accepted = finish_trip_rows(judged.where(F.col("reason").isNull()), index)
+        load_obs = Observation("rows_loaded")
+        warehouse.create_if_absent(table, TRIPS_SCHEMA)
+        load_id = warehouse.append(table, accepted.observe(load_obs, *metric_columns()), TRIPS_SCHEMA)
+        rejected = judged.where(F.col("reason").isNotNull()).select(
+            "file_id", "line_no", *[F.col(f"_raw_{c}").alias(c) for c in text_columns], "reason"
+        )
+        warehouse.create_if_absent(quarantine, QUARANTINE_SCHEMA)
+        quarantine_id = warehouse.append(quarantine, rejected, QUARANTINE_SCHEMA)
+    finally:
+        judged.unpersist()
+    metrics = {k: int(v) for k, v in load_obs.get.items()}
+    metrics["rows_read"] = metrics["rows_loaded"]
+    return LoadResult(load_id=load_id, metrics=metrics), quarantine_id
 
 
 RAW_SCHEMA = T.StructType(
