@@ -264,3 +264,10 @@ def test_dedupe_removes_only_reloaded_batches(spark):
     stored = spark.read.parquet(folder)
     out = dedupe_double_loads(stored, batch_size=40).collect()
     assert Counter(tuple(r) for r in out) == Counter(rows)
+    # The same table stored as several files, in order, gives the same rows.
+    positioned = spark.createDataFrame([(i, *r) for i, r in enumerate(table)], "i int, region string, coord string, n int")
+    split = new_folder(spark, "test-dedupe-files")
+    positioned.repartitionByRange(3, "i").sortWithinPartitions("i").drop("i").write.parquet(split)
+    assert len(spark.read.parquet(split).inputFiles()) == 3
+    out = dedupe_double_loads(spark.read.parquet(split), batch_size=40).collect()
+    assert Counter(tuple(r) for r in out) == Counter(rows)

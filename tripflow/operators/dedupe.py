@@ -19,18 +19,18 @@ across a third of the table costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.operators.partitioning import prefix_offsets
+
 
 def with_positions(df: DataFrame) -> DataFrame:
     """Add ``_pos``, each row's position in stored order across the table's files."""
     located = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     sizes = located.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_file", (F.sum("_n").over(Window.orderBy("_file")) - F.col("_n")).alias("_offset"))
-    return located.join(F.broadcast(offsets), "_file").select(
-        *df.columns, (F.col("_offset") + F.col("_row")).alias("_pos")
-    )
+    offsets = prefix_offsets(sizes, "_file", "_n").withColumnRenamed("offset", "_offset")
+    return located.join(offsets, "_file").select(*df.columns, (F.col("_offset") + F.col("_row")).alias("_pos"))
 
 
 def content_hash(columns: list[str]) -> F.Column:

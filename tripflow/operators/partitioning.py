@@ -20,3 +20,24 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+def prefix_offsets(df: DataFrame, order: str, size: str, partitions: int | None = None) -> DataFrame:
+    """``order``, ``offset``: the sum of ``size`` over all rows before each row in ``order``.
+
+    A distributed prefix sum: rows are range-partitioned by ``order``, summed
+    cumulatively inside each partition, and shifted by the totals of the
+    partitions before; only one row per partition is ever gathered, so the
+    number of rows may grow without bound. ``order`` values must be distinct.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    spark = df.sparkSession
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.select(order, size).repartitionByRange(partitions, order).withColumn("_pid", F.spark_partition_id())
+    within = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_before", F.coalesce(F.sum(size).over(within), F.lit(0))).checkpoint(eager=True)
+    totals = local.groupBy("_pid").agg(F.sum(size).alias("_total"))
+    shifted = totals.select("_pid", (F.sum("_total").over(Window.orderBy("_pid")) - F.col("_total")).alias("_shift"))
+    return local.join(F.broadcast(shifted), "_pid").select(order, (F.col("_shift") + F.col("_before")).alias("offset"))
