@@ -76,3 +76,12 @@ def test_synthetic_trips_and_their_load(spark, sf0001):
     assert loaded.count() == jobs.SYNTHETIC_ROWS
     per_text = loaded.groupBy("origin_coord").agg(F.countDistinct(F.struct("origin_city", "origin_latitude")).alias("n"))
     assert per_text.where("n > 1").count() == 0
+
+
+def test_distinct_point_load(spark, sf0001):
+    loaded = jobs.ingest_distinct_synthetic_trips(spark, sf0001)
+    assert loaded.count() == jobs.SYNTHETIC_ROWS
+    with_points = loaded.where("origin_latitude IS NOT NULL")
+    distinct = with_points.select("origin_latitude", "origin_longitude").distinct().count()
+    assert distinct >= 0.99 * with_points.count()
+    assert loaded.where("origin_latitude IS NOT NULL AND origin_city IS NULL").count() == 0

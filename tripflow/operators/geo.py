@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 # Cell sizes in degrees, finest first. Each level resolves the points whose
 # nearest place lies within one cell size; the rest fall through.
-DEFAULT_LEVELS = (1.0 / 32.0, 1.0 / 8.0, 0.5, 2.0, 8.0, 32.0)
+DEFAULT_LEVELS = (1.0 / 32.0, 1.0 / 8.0, 1.0, 8.0)
 # Largest place list that is broadcast to every task.
 DEFAULT_MAX_BROADCAST_PLACES = 2_000_000
 # Points beyond this many degrees skip the grid and go straight to the full list.

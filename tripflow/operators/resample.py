@@ -134,3 +134,26 @@ def synthesize(spark: SparkSession, seed_rows: DataFrame, n: int, seed: int) ->
             pool, size = row_pool(cleaned, column)
             out = _draw(out, pool, size, seed, column, dict(cleaned.dtypes)[column])
     return out.select("row_id", *cleaned.columns)
+
+
+def jitter_points(df: DataFrame, column: str, seed: int, radius: float = 0.01) -> DataFrame:
+    """Move every parseable point of a coordinate column by its own small offset.
+
+    Each row's point shifts by up to ``radius`` degrees in latitude and
+    longitude, drawn from a hash of the seed, the column and ``row_id``, and
+    is written back as WKT text; text without a point is kept. Resampled rows
+    repeat their seed's points, so this gives a load whose points are all
+    distinct.
+    """
+    from tripflow.functions.coords import with_point
+
+    pointed = with_point(df, column, "_tf_jitter")
+
+    def offset(axis: str) -> F.Column:
+        u = F.pmod(F.xxhash64(F.lit(seed), F.lit(f"{column}:{axis}"), F.col("row_id")), F.lit(1_000_003)) / F.lit(1_000_003.0)
+        return (u * 2.0 - 1.0) * F.lit(radius)
+
+    lat = F.col("_tf_jitter.lat") + offset("lat")
+    lon = F.col("_tf_jitter.lon") + offset("lon")
+    text = F.concat(F.lit("POINT ("), lon.cast("string"), F.lit(" "), lat.cast("string"), F.lit(")"))
+    return pointed.withColumn(column, F.when(F.col("_tf_jitter").isNotNull(), text).otherwise(F.col(column))).drop("_tf_jitter")

@@ -380,3 +380,19 @@ def dedupe_double_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe.dedupe_double_loads(stored.select(*TRIPS_COLUMNS)).select(
         *[F.col(c).cast(TRIPS_SCHEMA[c].dataType) for c in TRIPS_COLUMNS]
     )
+
+
+def ingest_distinct_synthetic_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark load whose points are all distinct: resampled trips, each point moved by its own offset.
+
+    Resampled rows repeat the seed's points, which hides the cost of the
+    nearest-place join; here every row's origin and destination differ.
+    """
+    rows = resample.synthesize(spark, _raw_text(spark, tables_dir), SYNTHETIC_ROWS, SEED)
+    for column in ("origin_coord", "destination_coord"):
+        rows = resample.jitter_points(rows, column, SEED)
+    folder = new_folder(spark, "synthetic-distinct")
+    write_csv(rows.drop("row_id"), folder)
+    wh = _warehouse(spark, "synthetic-distinct-load")
+    load_files(spark, folder, read_source(spark, tables_dir, "places"), wh)
+    return wh.read("trips", TRIPS_SCHEMA)
