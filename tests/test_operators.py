@@ -271,3 +271,20 @@ def test_dedupe_removes_only_reloaded_batches(spark):
     assert len(spark.read.parquet(split).inputFiles()) == 3
     out = dedupe_double_loads(spark.read.parquet(split), batch_size=40).collect()
     assert Counter(tuple(r) for r in out) == Counter(rows)
+
+
+def test_shuffled_lookup_equals_broadcast_lookup(spark):
+    rng = random.Random(9)
+    place_rows = [(i, f"p{i}", "NA", round(rng.uniform(-60, 60), 5), round(rng.uniform(-120, 120), 5)) for i in range(150)]
+    points = [(rng.uniform(-70, 70), rng.uniform(-130, 130)) for _ in range(400)] + [(95.0, 200.0)]
+    df = spark.createDataFrame(points, "lat double, lon double")
+    pl = places(spark, place_rows)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = geo.build_place_index(pl, max_broadcast_places=10)
+        assert not shuffled.broadcast
+        got = {(r.lat, r.lon): (r.dist2, r.place_id) for r in geo.nearest_place(df, shuffled).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert got == brute_force(points, place_rows)

@@ -31,8 +31,9 @@ from pyspark.sql import functions as F
 # Cell sizes in degrees, finest first. Each level resolves the points whose
 # nearest place lies within one cell size; the rest fall through.
 DEFAULT_LEVELS = (1.0 / 32.0, 1.0 / 8.0, 1.0, 8.0)
-# Largest place list that is broadcast to every task.
-DEFAULT_MAX_BROADCAST_PLACES = 2_000_000
+# Largest place list that is broadcast to every task: each level holds nine
+# copies of every place, so 100,000 places make about 22 MB per level.
+DEFAULT_MAX_BROADCAST_PLACES = 100_000
 # Points beyond this many degrees skip the grid and go straight to the full list.
 _GRID_LIMIT = 1.0e12
 # Accept a winner only when it is clearly inside the cell size, so rounding in
