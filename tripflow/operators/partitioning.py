@@ -1,4 +1,4 @@
-"""Spread CPU-heavy row work over the cluster's cores."""
+"""Spread CPU-heavy row work over the cluster's cores, and distributed prefix sums."""
 
 from __future__ import annotations
 
@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Repartition ``df`` round-robin when it has fewer partitions than cores.
+    """Repartition ``df`` round-robin when it reads fewer files than there are cores.
 
-    Parsing and geocoding cost CPU per row. A source with few splits, such as
-    a single Parquet row group, would run them in one task; a table of
-    thousands of files already has more partitions than cores and is left
-    as it is, so no shuffle is added at scale. Streaming inputs are left as
-    they are.
+    Parsing and geocoding cost CPU per row. A source of one or a few files,
+    such as a single Parquet row group, would run them in a task or two; a
+    table of thousands of files already gives every core work and is left as
+    it is, so no shuffle is added at scale. Only the file listing is
+    consulted, so nothing runs early. Streaming inputs are left as they are.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if len(df.inputFiles()) >= cores:
         return df
     return df.repartition(cores)
 
