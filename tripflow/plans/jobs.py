@@ -33,7 +33,8 @@ from tripflow.sources.json_lines import read_weekly_export, write_json_lines
 from tripflow.sources.tables import Warehouse, read_source
 from tripflow.workspace import new_folder
 
-# The parameters the reference questions use.
+# Parameters of the standing questions: the region, datasource, country code,
+# box and k that the weekly, ranking and filter reports are asked with.
 REGION = "Velmora"
 DATASOURCE = "cheap_mobile"
 COUNTRY = "NA"
