@@ -131,8 +131,7 @@ def with_nearest_place(
         return df.withColumn(f"{prefix}_place_id", F.lit(None).cast("long")).withColumn(
             f"{prefix}_dist2", F.lit(None).cast("double")
         )
-    keep = [c for c in df.columns if c != best_col]
-    out = df.select(*keep, F.lit(None).cast("struct<dist2:double,place_id:bigint>").alias(best_col))
+    out = df.withColumn(best_col, F.lit(None).cast("struct<dist2:double,place_id:bigint>"))
     plat, plon = F.col(lat), F.col(lon)
     on_grid = plat.isNotNull() & (F.abs(plat) < _GRID_LIMIT) & (F.abs(plon) < _GRID_LIMIT)
     stages = [(h, g) for h, g in zip(index.levels, index.grids)] + [(None, index.everything)]
@@ -145,19 +144,19 @@ def with_nearest_place(
         else:
             key_i = F.when(open_row & on_grid, F.floor(plat / F.lit(h)))
             key_j = F.when(open_row & on_grid, F.floor(plon / F.lit(h)))
-        out = out.select(*keep, best_col, key_i.alias(_CI), key_j.alias(_CJ)).join(index.side(grid), on=[_CI, _CJ], how="left")
+        out = out.withColumns({_CI: key_i, _CJ: key_j}).join(index.side(grid), on=[_CI, _CJ], how="left")
         # Distances are computed once per candidate, in their own projection;
         # the first position of the least distance names the winner, which is
         # kept only when it is closer than the cell size.
         dists = F.zip_with(F.col(_LATS), F.col(_LONS), lambda a, b: (plat - a) * (plat - a) + (plon - b) * (plon - b))
-        out = out.select(*keep, best_col, _IDS, dists.alias(_DISTS))
+        out = out.withColumn(_DISTS, dists).drop(_LATS, _LONS, _CI, _CJ)
         least = F.array_min(_DISTS)
         winner = F.struct(least.alias("dist2"), F.element_at(_IDS, F.array_position(_DISTS, least).cast("int")).alias("place_id"))
         accept = least.isNotNull() if h is None else least < F.lit(h * h * _GUARD)
-        out = out.select(*keep, F.coalesce(best, F.when(accept, winner)).alias(best_col))
-    return out.select(
-        *keep, best["place_id"].alias(f"{prefix}_place_id"), best["dist2"].alias(f"{prefix}_dist2")
-    )
+        out = out.withColumn(best_col, F.coalesce(best, F.when(accept, winner))).drop(_IDS, _DISTS)
+    return out.withColumns(
+        {f"{prefix}_place_id": best["place_id"], f"{prefix}_dist2": best["dist2"]}
+    ).drop(best_col)
 
 
 def with_place_names(df: DataFrame, index: PlaceIndex, prefix: str) -> DataFrame:
