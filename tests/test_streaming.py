@@ -103,3 +103,27 @@ def test_running_counts_survive_restarts(spark):
     got = {(r.region, str(r.week)): r.trip_count for r in wh.read("weekly_region_counts", WEEKLY_MART_SCHEMA).collect()}
     assert got == {("A", "2025-03-31 00:00:00"): 2, ("A", "2025-03-03 00:00:00"): 1, (None, "None"): 1}
     assert wh.read("weekly_region_counts", WEEKLY_MART_SCHEMA).agg(F.sum("trip_count")).first()[0] == 4
+
+
+def test_replayed_batch_replaces_its_first_attempt(spark):
+    from tripflow.operators.geo import build_place_index
+    from tripflow.streaming.ingest_stream import FileIngest
+
+    wh = Warehouse(spark, new_folder(spark, "test-replay"))
+    wh.create_if_absent("trips", TRIPS_SCHEMA)
+    wh.create_if_absent("file_status", STATUS_SCHEMA)
+    index = build_place_index(spark.createDataFrame([(1, "Here", "NA", 45.0, 7.0)], PLACES_SCHEMA))
+    # Made-up rows of one micro-batch, as the landing stream delivers them.
+    batch = spark.createDataFrame(
+        [("src", "R1", "2025-03-05 10:00:00", "POINT (7 45)", "45,7", None, "uploads/x.csv")] * 2,
+        "DATASOURCE string, Region string, departure_time string, ORIGIN_COORD string, "
+        "Destination_Coord string, notes string, file_name string",
+    )
+    load = FileIngest(wh, index, "replay", "trips", "file_status")
+    load(batch, 7)
+    load(batch, 7)
+    assert wh.read("trips", TRIPS_SCHEMA).count() == 2
+    assert wh.read("file_status", STATUS_SCHEMA).count() == 1
+    # A later batch naming an already loaded path adds nothing.
+    load(batch, 8)
+    assert wh.read("trips", TRIPS_SCHEMA).count() == 2
