@@ -288,3 +288,21 @@ def test_shuffled_lookup_equals_broadcast_lookup(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert got == brute_force(points, place_rows)
+
+
+@pytest.mark.parametrize("name", ["trip_time_parts", "mart_region_weekly", "latest_per_region", "csv_sink"])
+def test_results_ignore_time_zone_and_partitions(spark, sf0001, name):
+    from tripflow.plans import jobs
+
+    def run(zone: str, partitions: str):
+        old_zone = spark.conf.get("spark.sql.session.timeZone")
+        old_parts = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            return sorted(map(tuple, getattr(jobs, name)(spark, sf0001).collect()), key=repr)
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", old_zone)
+            spark.conf.set("spark.sql.shuffle.partitions", old_parts)
+
+    assert run("UTC", "8") == run("America/Los_Angeles", "3") == run("Europe/Prague", "13")
