@@ -5,7 +5,8 @@ bounded size, and every passage of every document is a query against it. Items
 are kept in blocks, and each term knows the most it can add to any item of a
 block. Summed over a passage's terms, these maxima bound the score of the whole
 block, so only blocks whose bound reaches the threshold are scored item by
-item. What scores high enough is then checked against the text itself.
+item. Words that many items hold are not looked up for the bound: all of them
+together count as what they weigh at most in an item of the block. What scores high enough is then checked against the text itself.
 """
 
 from __future__ import annotations
@@ -51,48 +52,49 @@ class ItemIndex:
         self.items = [(i, terms(q), terms(a)) for i, q, a in items]
         self.items = [item for item in self.items if item[1] or item[2]]
         bags = [Counter(q + a) for _, q, a in self.items]
-        self.longest = max((sum(bag.values()) for bag in bags), default=1)
-        mean = sum(sum(bag.values()) for bag in bags) / max(1, len(bags))
+        sizes = [sum(bag.values()) for bag in bags]
+        self.longest = max(sizes, default=1)
         holders = Counter(t for bag in bags for t in bag)
-        self.weights: list[dict[int, float]] = []
         self.term_ids = {t: i for i, t in enumerate(holders)}
-        self.block, self.blocks = block, -(-len(bags) // block)
-        most: dict[int, dict[int, float]] = defaultdict(dict)
-        for n, bag in enumerate(bags):
-            norm = k1 * (1 - b + b * sum(bag.values()) / mean)
+        common = {self.term_ids[t] for t, n in holders.items() if n > max(8, len(bags) // 16)}
+        self.weights: list[dict[int, float]] = []
+        for bag, size in zip(bags, sizes, strict=True):
+            norm = k1 * (1 - b + b * size * len(bags) / sum(sizes))
             parts = {
                 self.term_ids[t]: log(1 + (len(bags) - holders[t] + 0.5) / (holders[t] + 0.5)) * f * (k1 + 1) / (f + norm)
                 for t, f in bag.items()
             }
             whole = sum(parts.values())
             self.weights.append({t: w / whole for t, w in parts.items()})
-            for t, w in self.weights[-1].items():
-                most[t][n // block] = max(w, most[t].get(n // block, 0.0))
-        # Terms of many blocks weigh little: one maximum over all blocks stands for them.
-        size = len(holders)
-        self.anywhere = np.zeros(size + 1)
-        self.starts, self.counts = np.zeros(size + 1, np.int64), np.zeros(size + 1, np.int64)
+        # Items alike in what their common words weigh share a block, which keeps its bound close.
+        shares = [sum(w for t, w in weights.items() if t in common) for weights in self.weights]
+        order = sorted(range(len(bags)), key=shares.__getitem__)
+        self.items, self.weights = [self.items[n] for n in order], [self.weights[n] for n in order]
+        self.block, self.blocks = block, -(-len(bags) // block)
+        self.common = np.array([max(shares[n] for n in order[i : i + block]) for i in range(0, len(order), block)])
+        most: dict[int, dict[int, float]] = defaultdict(dict)
+        for n, weights in enumerate(self.weights):
+            for t, w in weights.items():
+                if t not in common:
+                    most[t][n // block] = max(w, most[t].get(n // block, 0.0))
+        self.starts, self.counts = (np.zeros(len(holders) + 1, np.int64) for _ in range(2))
         places, maxima = [], []
         for t, by_block in most.items():
-            if len(by_block) > max(4, self.blocks // 8):
-                self.anywhere[t] = max(by_block.values())
-            else:
-                self.starts[t], self.counts[t] = len(places), len(by_block)
-                places += by_block.keys()
-                maxima += by_block.values()
-        self.places, self.maxima = np.array(places, np.int64), np.array(maxima)
+            self.starts[t], self.counts[t] = len(places), len(by_block)
+            places += by_block.keys()
+            maxima += by_block.values()
+        self.places, self.maxima = np.array(places, np.int64), np.array(maxima, np.float64)
 
     def bounds(self, ids: np.ndarray, stride: int) -> np.ndarray:
         """Upper bound of the score of each block (column) for each passage of two strides (row)."""
         steps = -(-len(ids) // stride)
-        step = np.arange(len(ids)) // stride
-        counts = self.counts[ids]
+        held = np.flatnonzero(self.counts[ids])
+        counts = self.counts[ids[held]]
         # One entry for each occurrence of a term and block that has it.
-        entry = np.repeat(self.starts[ids] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        cell = np.repeat(step, counts) * self.blocks + self.places[entry]
+        entry = np.repeat(self.starts[ids[held]] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        cell = np.repeat(held // stride, counts) * self.blocks + self.places[entry]
         sums = np.bincount(cell, self.maxima[entry], steps * self.blocks).reshape(steps, self.blocks)
-        sums = sums + np.bincount(step, self.anywhere[ids], steps)[:, None]
-        return sums[:-1] + sums[1:] if steps > 1 else sums
+        return self.common + (sums[:-1] + sums[1:] if steps > 1 else sums)
 
     def search(self, words: list[bytes], threshold: float):
         """Item number, score and passage of every item that a passage of ``words`` scores at ``threshold`` or more."""

@@ -15,53 +15,76 @@ from math import log
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tripflow.llm.decontamination import terms
 from tripflow.llm.rows import table, to_batch, utf8
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
-WINDOW, STRIDE = 64, 32
-#: Lengths of the character groups, the marks of a word's start and end included.
-GROUPS = (4, 5, 6)
+WINDOW, STRIDE = 64, 48
+#: Length of the character groups, the marks of a word's start and end included.
+GROUP = 5
 FEATURES = 4
 
 
 def sigmoid(x):
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
-def groups(word: bytes) -> set[str]:
+def groups(word: bytes) -> list[str]:
     """Character groups of a word between marks of its start and end."""
     text = f"<{word.decode('utf-8', 'replace').lower()}>"
-    return {text[i : i + n] for n in GROUPS for i in range(len(text) - n + 1)}
+    return [text[i : i + GROUP] for i in range(max(1, len(text) - GROUP + 1))]
 
 
-class Evidence:
-    """Log odds of toxic documents for words and character groups, shrunk to 0 where few documents hold them."""
+def evidence(texts: list[list[bytes]], toxic: list[int], prior: float = 4.0) -> tuple[dict, dict, dict]:
+    """Log odds of toxic documents for words and character groups, shrunk to 0 where few documents hold them.
 
-    def __init__(self, texts: list[list[bytes]], toxic: list[int], prior: float = 4.0):
-        self.share = sum(toxic) / len(toxic)
-        self.prior = prior
-        counts: tuple[Counter, Counter] = Counter(), Counter()
-        for words, label in zip(texts, toxic, strict=True):
-            held = set(words)
-            for key in held | set().union(*map(groups, held)):
-                counts[label][key] += 1
-        self.counts = {k: (n, counts[0][k]) for k, n in counts[1].items() if n + counts[0][k] >= 3}
-        self.counts |= {k: (0, n) for k, n in counts[0].items() if n >= 20 and k not in counts[1]}
-
-    def of(self, key, own: int | None = None) -> float:
-        """Evidence of a word or group; ``own`` leaves out one document of that label, the one being read."""
-        bad, good = self.counts.get(key, (0, 0))
-        if own is not None and bad + good:
-            bad, good = bad - (own == 1), good - (own == 0)
-        a, b = self.prior * self.share, self.prior * (1 - self.share)
-        return log((bad + a) / (good + b)) - log(a / b)
-
-    def vector(self, word: bytes, own: int | None = None) -> tuple:
-        parts = [self.of(g, own) for g in groups(word)] or [0.0]
-        return (self.of(word, own), max(parts), sum(parts) / len(parts), 1.0)
+    Three tables: for any text, and for a document of the sample labelled 0 or
+    1, from whose point of view its own label is left out.
+    """
+    counts: tuple[Counter, Counter] = Counter(), Counter()
+    for words, label in zip(texts, toxic, strict=True):
+        held = set(words)
+        counts[label].update(held | set().union(*map(groups, held)))
+    share = sum(toxic) / len(toxic)
+    a, b = prior * share, prior * (1 - share)
+    tables: tuple[dict, dict, dict] = {}, {}, {}
+    for key in counts[0].keys() | counts[1].keys():
+        good, bad = counts[0][key], counts[1][key]
+        if good + bad < 3:
+            continue
+        for out, less_good, less_bad in zip(tables, (0, 1, 0), (0, 0, 1), strict=True):
+            odds = log((max(0, bad - less_bad) + a) / (max(0, good - less_good) + b) * b / a)
+            if abs(odds) > 0.2:
+                out[key] = odds
+    return tables
+
+
+def vector(word: bytes, table: dict) -> tuple:
+    """What a word and its character groups say."""
+    parts = [table.get(g, 0.0) for g in groups(word)]
+    return (table.get(word, 0.0), max(parts), sum(parts) / len(parts), 1.0)
+
+
+class Vectors(dict):
+    """Row in ``rows`` of the vector of each word met so far."""
+
+    def __init__(self, table: dict):
+        self.table, self.rows = table, np.zeros((1 << 10, FEATURES), np.float32)
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) == len(self.rows):
+            self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
+        self.rows[len(self)] = vector(word, self.table)
+        self[word] = len(self)
+        return self[word]
+
+    def read(self, words: list[bytes]) -> np.ndarray:
+        if len(self) > 200_000:
+            self.clear()
+        places = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return self.rows[places]
 
 
 class Network:
@@ -132,12 +155,12 @@ class Network:
                 carried = h * update + inner @ self.p["h"][side].T
         return g
 
-    def fit(self, x, mask, toxic, epochs: int, rate: float = 0.01, batch: int = 128, seed: int = 1) -> None:
-        """Adam over shuffled batches."""
+    def fit(self, x, mask, toxic, steps: int, rate: float = 0.01, batch: int = 128, seed: int = 1) -> None:
+        """``steps`` steps of Adam over shuffled batches."""
         draw, step = np.random.default_rng(seed), 0
         first = {k: np.zeros_like(v) for k, v in self.p.items()}
         second = {k: np.zeros_like(v) for k, v in self.p.items()}
-        for _ in range(epochs):
+        while step < steps:
             order = draw.permutation(len(toxic))
             for start in range(0, len(order), batch):
                 rows, step = order[start : start + batch], step + 1
@@ -163,20 +186,20 @@ def padded(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 class Scorer:
     """A fitted model. With labels of one kind only, every text scores as the share of toxic ones."""
 
-    def __init__(self, texts: list[bytes], toxic: list[int], epochs: int = 12):
+    def __init__(self, texts: list[bytes], toxic: list[int], steps: int = 300):
         self.share = sum(toxic) / len(toxic) if toxic else 0.0
-        self.known: dict[bytes, tuple] = {}
         self.network = None
         if not 0 < self.share < 1:
             return
         words = [terms(t) for t in texts]
-        self.evidence, self.network = Evidence(words, toxic), Network()
+        table, *own_tables = evidence(words, toxic)
+        self.vectors = Vectors(table)
+        self.network = Network()
         chosen, labels = [], []
         for text, label in zip(words, toxic, strict=True):
             if not text:
                 continue
-            own = {w: self.evidence.vector(w, label) for w in set(text)}
-            parts = windows(np.array([own[w] for w in text], np.float32))
+            parts = windows(Vectors(own_tables[label]).read(text))
             # A label speaks of the whole text. Its most suspicious window stands for it, in either class.
             sums = [np.maximum(p[:, :2], 0).max(1).sum() for p in parts]
             chosen.append(parts[int(np.argmax(sums))])
@@ -184,14 +207,7 @@ class Scorer:
             if not label and len(parts) > 1:
                 chosen.append(parts[len(text) % len(parts)])
                 labels.append(0)
-        self.network.fit(*padded(chosen), np.array(labels, np.float32), epochs)
-
-    def _vector(self, word: bytes) -> tuple:
-        if (found := self.known.get(word)) is None:
-            if len(self.known) > 200_000:
-                self.known.clear()
-            found = self.known[word] = self.evidence.vector(word)
-        return found
+        self.network.fit(*padded(chosen), np.array(labels, np.float32), steps)
 
     def scores(self, texts: list[bytes], most: int = 2048) -> list[float]:
         """Score of each text: that of its worst window; 0 for a text without words."""
@@ -212,7 +228,7 @@ class Scorer:
                 # Read in slices that begin where the windows before them ended, so long texts stay small.
                 for start in range(0, max(1, len(words) - WINDOW + STRIDE), most * STRIDE):
                     part = words[start : start + (most - 1) * STRIDE + WINDOW]
-                    for window in windows(np.array([self._vector(w) for w in part], np.float32)):
+                    for window in windows(self.vectors.read(part)):
                         parts.append(window)
                         owners.append(i)
                     if len(parts) >= most:
@@ -221,15 +237,18 @@ class Scorer:
         return worst.tolist()
 
 
-def fit_scorer(docs: DataFrame, labels: DataFrame, most_docs: int = 2500, most_bytes: int = 20_000) -> Scorer:
-    """Train on at most ``most_docs`` labelled documents of each label, of at most ``most_bytes`` bytes each.
+def fit_scorer(docs: DataFrame, labels: DataFrame, most_docs: int = 1000, most_bytes: int = 10_000) -> Scorer:
+    """Train on at most ``most_docs`` toxic and three times as many other documents, each of ``most_bytes`` at most.
 
     ``labels`` has doc_id and toxic. The documents are those of smallest id
     hash, so a second run takes the same ones; only they reach the driver.
     Null labels are left out; of several labels of one document the largest holds.
     """
     known = labels.filter("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = [known.filter(F.col("toxic") == v).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_docs) for v in (0, 1)]
+    chosen = [
+        known.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+        for label, most in ((0, 3 * most_docs), (1, most_docs))
+    ]
     chosen = F.broadcast(chosen[0].unionByName(chosen[1]))
     texts = docs.join(chosen, "doc_id").filter(F.octet_length("text") <= most_bytes).select("doc_id", utf8("text").alias("text"), "toxic")
     rows = sorted((tuple(r) for r in texts.collect()), key=lambda r: (r[0], bytes(r[1])))
