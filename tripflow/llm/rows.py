@@ -56,10 +56,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
     Later steps then start from files that outlive any executor, and Spark
-    knows the table's size when it picks a join.
+    knows the table's size when it picks a join. Spark deletes the shuffle
+    files of the finished write when the driver next collects its garbage,
+    which is asked for here: the disks then hold one step's shuffle at a time.
     """
     folder = new_folder(df.sparkSession, purpose)
     df.write.parquet(folder)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
