@@ -63,12 +63,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def salted_join(many: DataFrame, one: DataFrame, keys: list[str], how: str = "inner", salts: int = 16) -> DataFrame:
+def salted_join(many: DataFrame, one: DataFrame, keys: list[str], how: str = "inner", salts: int = 4) -> DataFrame:
     """Join ``many`` to ``one``, which has one row per key, when a few keys may hold much of ``many``.
 
     Each key's rows are dealt over ``salts`` groups by a hash of the row and
     each row of ``one`` is repeated for every group, so no task receives a
-    whole hot key. Rows of ``many`` with a null key stay spread as well.
+    whole hot key. Rows of ``many`` with a null key stay spread as well. Few
+    groups are enough, as adaptive execution splits what is still too large.
     """
     salt = F.pmod(F.xxhash64(*many.columns), F.lit(salts)).cast("int")
     one = one.withColumn("_salt", F.explode(F.array(*[F.lit(i) for i in range(salts)])))
