@@ -5,21 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+#: Input bytes that are worth a task of their own when rows cost much CPU.
+TASK_BYTES = 256 << 10
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Repartition ``df`` round-robin when it reads fewer files than there are cores.
+    """Repartition a small ``df`` round-robin so that every core gets a part of it.
 
-    Parsing and geocoding cost CPU per row. A source of one or a few files,
-    such as a single Parquet row group, would run them in a task or two; a
-    table of thousands of files already gives every core work and is left as
-    it is, so no shuffle is added at scale. Only the file listing is
-    consulted, so nothing runs early. Streaming inputs are left as they are.
+    Parsing and geocoding cost CPU per row, and a source of one small file
+    would run them in a single task. Spark's own size estimate of the rows
+    decides: from one full split per core on, the source gives every core work
+    and is left as it is, so what is shuffled never exceeds that bound. Tables
+    that only filter the rows don't count. Streaming inputs are left as they are.
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) >= cores:
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    split = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get("spark.sql.files.maxPartitionBytes")
+    )
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size >= cores * split:
         return df
-    return df.repartition(cores)
+    return df.repartition(min(cores, size // TASK_BYTES + 1))
 
 
 def prefix_offsets(df: DataFrame, order: str, size: str, partitions: int | None = None) -> DataFrame:

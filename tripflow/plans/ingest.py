@@ -189,18 +189,19 @@ def ingest_with_quarantine(
     judged = parsed.withColumn("reason", reason).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         accepted = finish_trip_rows(judged.where(F.col("reason").isNull()), index)
-        load_obs = Observation("rows_loaded")
+        load_obs, rejected_obs = Observation("rows_loaded"), Observation("rows_rejected")
         warehouse.create_if_absent(table, TRIPS_SCHEMA)
         load_id = warehouse.append(table, accepted.observe(load_obs, *metric_columns()), TRIPS_SCHEMA)
         rejected = judged.where(F.col("reason").isNotNull()).select(
             "file_id", "line_no", *[F.col(f"_raw_{c}").alias(c) for c in text_columns], "reason"
         )
         warehouse.create_if_absent(quarantine, QUARANTINE_SCHEMA)
+        rejected = rejected.observe(rejected_obs, F.count(F.lit(1)).alias("rows"))
         quarantine_id = warehouse.append(quarantine, rejected, QUARANTINE_SCHEMA)
     finally:
         judged.unpersist()
     metrics = {k: int(v) for k, v in load_obs.get.items()}
-    metrics["rows_read"] = metrics["rows_loaded"]
+    metrics["rows_read"] = metrics["rows_loaded"] + int(rejected_obs.get["rows"])
     return LoadResult(load_id=load_id, metrics=metrics), quarantine_id
 
 

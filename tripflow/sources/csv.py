@@ -34,7 +34,6 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
 
@@ -68,7 +67,13 @@ def apply_null_rule(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
-    """Write headered UTF-8 CSV files in the DataFrame's column order."""
+    """Write headered UTF-8 CSV files in the DataFrame's column order.
+
+    Wall-clock times are written as ``yyyy-MM-dd HH:mm:ss``, with a fraction
+    only where there is one.
+    """
+    times = [f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampNTZType)]
+    df = df.withColumns({c: F.col(c).cast("string") for c in times})
     df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
@@ -78,12 +83,10 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
     The header is checked against the schema's names, so columns are bound by
     name order, and empty fields read as NULL.
     """
-    return (
-        spark.read.options(**CSV_READ_OPTIONS)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-        .schema(schema)
-        .csv(path)
-    )
+    times = {f.name for f in schema.fields if isinstance(f.dataType, T.TimestampNTZType)}
+    text = T.StructType([T.StructField(f.name, T.StringType()) if f.name in times else f for f in schema.fields])
+    df = spark.read.options(**CSV_READ_OPTIONS).schema(text).csv(path)
+    return df.withColumns({c: F.col(c).cast("timestamp_ntz") for c in times})
 
 
 def scan_trip_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:

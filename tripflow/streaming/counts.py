@@ -20,6 +20,7 @@ from tripflow.functions.timeparts import daily_rate, parse_departure, time_of_da
 from tripflow.operators.geo import PlaceIndex, build_place_index, enrich_endpoints
 from tripflow.plans.marts import ROUTE_MART_SCHEMA, WEEKLY_MART_SCHEMA
 from tripflow.sources.tables import Warehouse
+from tripflow.streaming.files import MAX_FILE_AGE
 
 
 def weekly_region_counts(raw: DataFrame) -> DataFrame:
@@ -60,9 +61,18 @@ def _start(counts: DataFrame, warehouse: Warehouse, table: str, schema: T.Struct
     return writer.start()
 
 
-def read_raw_stream(spark: SparkSession, source: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder of Parquet files of raw trip rows, read as they arrive."""
-    reader = spark.readStream.schema(schema)
+def read_raw_stream(
+    spark: SparkSession,
+    source: str,
+    schema: T.StructType,
+    max_files_per_trigger: int | None = None,
+    max_file_age: str = MAX_FILE_AGE,
+) -> DataFrame:
+    """A folder of Parquet files of raw trip rows, read as they arrive.
+
+    Files dated more than ``max_file_age`` before the newest one are not read.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source)
