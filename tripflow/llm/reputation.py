@@ -64,8 +64,8 @@ def host_reputation(outcomes: DataFrame, limit: float = 0.3, z: float = 1.645) -
 
     Returns host, labelled, good_rate (posterior mean), bad_bound (lower bound
     of the rate of bad pages, ``z`` standard deviations below its mean) and
-    blocked (bad_bound over ``limit``). Without any label every host has an
-    even prior and none is blocked.
+    blocked (bad_bound over ``limit``). No host is blocked unless some page of
+    its registered domain is labelled.
     """
     label = F.element_at(F.split("host", r"\."), -1)
     two = F.substring_index("host", ".", -2)
@@ -88,9 +88,11 @@ def host_reputation(outcomes: DataFrame, limit: float = 0.3, z: float = 1.645) -
             groups = salted_join(groups, level, parents)
         weight = groups.agg(_prior_weight(F.col("k"), F.col("n"), F.col("prior"))).first()[0] or 1000.0
         a, size = F.col("k") + weight * F.col("prior"), F.col("n") + weight
-        level = groups.select(F.col(key), (a / size).alias("prior"), F.col("n").alias("labelled"), size.alias("size"))
-        if key != "host":
-            level = level.select(key, "prior")
+        rate = (a / size).alias("prior")
+        if key == "host":
+            level = groups.select("host", rate, F.col("n").alias("labelled"), size.alias("size"), "known")
+        else:
+            level = groups.select(key, rate, F.col("n").alias("known"))
     bad = 1 - F.col("prior")
     bound = F.greatest(F.lit(0.0), bad - z * F.sqrt(bad * F.col("prior") / (F.col("size") + 1)))
     return level.select(
@@ -98,7 +100,7 @@ def host_reputation(outcomes: DataFrame, limit: float = 0.3, z: float = 1.645) -
         F.col("labelled").cast("long").alias("labelled"),
         F.col("prior").alias("good_rate"),
         bound.alias("bad_bound"),
-        (bound > limit).alias("blocked"),
+        ((bound > limit) & (F.col("known") > 0)).alias("blocked"),
     )
 
 
