@@ -149,11 +149,11 @@ def find_leaks(
     found = spark.createDataFrame([], schema)
     wanted = items.select("item_id", utf8("question").alias("question"), utf8("answer").alias("answer")).orderBy("item_id", "question", "answer")
     for block in _item_blocks(wanted, index_bytes):
-        index = spark.sparkContext.broadcast(ItemIndex([(i, bytes(q), bytes(a)) for i, q, a in block]))
+        index = ItemIndex([(i, bytes(q), bytes(a)) for i, q, a in block])
 
         def search(doc_id, text, index=index):
-            for n, score, passage in index.value.search(terms(text), threshold):
-                item_id, question, answer = index.value.items[n]
+            for n, score, passage in index.search(terms(text), threshold):
+                item_id, question, answer = index.items[n]
                 in_question, in_answer = overlap(question, passage), overlap(answer, passage)
                 if min(in_question, in_answer) >= least_overlap:
                     yield doc_id, item_id, score, in_question, in_answer

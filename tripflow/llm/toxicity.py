@@ -259,14 +259,13 @@ def score_documents(docs: DataFrame, scorer: Scorer) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every row of ``docs``; null texts score like empty ones."""
     schema = "doc_id long, score double"
     arrow = to_arrow_schema(T.StructType.fromDDL(schema))
-    shared = docs.sparkSession.sparkContext.broadcast(scorer)
 
     def run(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
                 ids, texts = (c.to_pylist() for c in part.columns)
-                yield to_batch(list(zip(ids, shared.value.scores(texts), strict=True)), arrow)
+                yield to_batch(list(zip(ids, scorer.scores(texts), strict=True)), arrow)
 
     return docs.select("doc_id", utf8("text")).mapInArrow(run, schema)
 
