@@ -12,7 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["raw_trips", "upload_trips", "trip_files", "places", "loaded_trips"]
+TABLES = ["raw_trips", "upload_trips", "trip_files", "places", "loaded_trips", "trip_loads"]
 
 
 def data_root() -> str:

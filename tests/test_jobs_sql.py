@@ -17,6 +17,7 @@ ORDERED = {
     "weekly_average_by_country",
     "top_regions",
     "mart_od_time_of_day",
+    "regeocode_trips",
 }
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.coords import with_point
 from tripflow.functions.nulls import null_tokens_to_null
-from tripflow.operators.geo import PlaceIndex, enrich_endpoints
+from tripflow.operators.geo import PlaceIndex, enrich_endpoints, with_nearest_place, with_place_names
 from tripflow.schema import TRIP_TEXT_COLUMNS, TRIPS_COLUMNS
 
 _PARTS = ("city", "country", "latitude", "longitude")
@@ -30,7 +30,8 @@ def enrichment_only(trips: DataFrame) -> F.Column:
 
 
 def repair_trips(trips: DataFrame, index: PlaceIndex) -> DataFrame:
-    """The repaired rows, in the trips layout."""
+    """The repaired rows: the trips columns, then any other columns of ``trips`` unchanged."""
+    others = [c for c in trips.columns if c not in TRIPS_COLUMNS]
     kept = trips.where(~enrichment_only(trips))
     needs = {}
     for prefix in ("origin", "destination"):
@@ -52,4 +53,27 @@ def repair_trips(trips: DataFrame, index: PlaceIndex) -> DataFrame:
             out.append(F.when(F.col(needs[prefix]), F.col(c)).otherwise(F.col(f"_stored_{c}")).alias(c))
         else:
             out.append(F.col(c))
-    return filled.select(*out)
+    return filled.select(*out, *others)
+
+
+def regeocode_trips(trips: DataFrame, index: PlaceIndex) -> DataFrame:
+    """``trips`` with each end's city and country taken from the place nearest its stored point.
+
+    An end whose stored latitude and longitude aren't both finite numbers keeps
+    its city and country, as every end does when the place list is empty. All
+    other columns, and the rows themselves, stay as they are.
+    """
+    out = trips
+    for prefix in ("origin", "destination"):
+        lat, lon = F.col(f"{prefix}_latitude"), F.col(f"{prefix}_longitude")
+        finite = (F.abs(lat) < float("inf")) & (F.abs(lon) < float("inf"))
+        out = out.withColumns({"_near_lat": F.when(finite, lat), "_near_lon": F.when(finite, lon)})
+        out = with_place_names(with_nearest_place(out, "_near_lat", "_near_lon", index, "_near"), index, "_near")
+        found = F.col("_near_place_id").isNotNull()
+        out = out.withColumns(
+            {
+                f"{prefix}_city": F.when(found, F.col("_near_name")).otherwise(F.col(f"{prefix}_city")),
+                f"{prefix}_country": F.when(found, F.col("_near_cc")).otherwise(F.col(f"{prefix}_country")),
+            }
+        ).select(*trips.columns)
+    return out

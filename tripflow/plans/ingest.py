@@ -217,6 +217,11 @@ RAW_SCHEMA = T.StructType(
     ]
 )
 
+#: Trips rows that keep the link to the delivered line they come from.
+LINE_TRIPS_SCHEMA = T.StructType(
+    [T.StructField("file_id", T.LongType()), T.StructField("line_no", T.LongType())] + list(TRIPS_SCHEMA.fields)
+)
+
 ENRICHED_SCHEMA = T.StructType(
     [T.StructField("file_id", T.LongType()), T.StructField("line_no", T.LongType()), T.StructField("file_name", T.StringType())]
     + list(TRIPS_SCHEMA.fields)

@@ -22,8 +22,8 @@ from tripflow.operators.conform import fold_column_names
 from tripflow.operators import geo
 from tripflow.operators.geo import build_place_index, distinct_points
 from tripflow.operators.partitioning import spread
-from tripflow.plans import marts
-from tripflow.plans.ingest import ENRICHED_SCHEMA, QUARANTINE_SCHEMA
+from tripflow.plans import marts, recovery
+from tripflow.plans.ingest import ENRICHED_SCHEMA, LINE_TRIPS_SCHEMA, QUARANTINE_SCHEMA, RAW_SCHEMA
 from tripflow.plans.ingest import ingest_raw_and_enriched as load_raw_and_enriched
 from tripflow.plans.ingest import ingest_trips as load_files
 from tripflow.plans.ingest import ingest_with_quarantine as load_with_quarantine
@@ -278,19 +278,54 @@ def ingest_raw_and_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repair_loaded_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Copy the trips table into a warehouse, then repair it in place.
-
-    The repaired rows are checkpointed before they replace the table, since a
-    table cannot be overwritten while the same job reads it.
-    """
+    """Copy the trips table into a warehouse, then repair it in place."""
     wh = _warehouse(spark, "repair")
     wh.append("trips", _trips(spark, tables_dir), TRIPS_SCHEMA)
     index = build_place_index(read_source(spark, tables_dir, "places"))
-    repaired = repair.repair_trips(spread(wh.read("trips", TRIPS_SCHEMA)), index).checkpoint(eager=True)
-    wh.overwrite("trips", repaired, TRIPS_SCHEMA)
+    stored = wh.read("trips", TRIPS_SCHEMA, with_load_id=True)
+    wh.overwrite("trips", repair.repair_trips(spread(stored), index), TRIPS_SCHEMA)
     return wh.read("trips", TRIPS_SCHEMA)
 
 
+def regeocode_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correct the stored cities by the nearest place, in place, and return the rebuilt route mart."""
+    wh = _warehouse(spark, "regeocode")
+    wh.append("trips", _trips(spark, tables_dir), TRIPS_SCHEMA)
+    index = build_place_index(read_source(spark, tables_dir, "places"))
+    stored = wh.read("trips", TRIPS_SCHEMA, with_load_id=True)
+    wh.overwrite("trips", repair.regeocode_trips(spread(stored), index), TRIPS_SCHEMA)
+    wh.overwrite("mart_od_time_of_day", analytics.route_counts(wh.read("trips", TRIPS_SCHEMA)), marts.ROUTE_MART_SCHEMA)
+    return wh.read("mart_od_time_of_day", marts.ROUTE_MART_SCHEMA).orderBy(*marts.route_order())
+
+
+# Checking and finishing loads.
+
+
+def reconcile_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file: lines missing from storage, stored repeatedly, changed or never delivered."""
+    tables = [read_source(spark, tables_dir, t) for t in ("raw_trips", "trip_loads", "trip_files")]
+    return recovery.reconcile_loads(*tables)
+
+
+def resume_broken_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the landing lines that a broken load never stored; a second run finds nothing to do."""
+    wh = _warehouse(spark, "resume")
+    wh.append("trip_lines", read_source(spark, tables_dir, "trip_loads"), RAW_SCHEMA)
+    raw, places = read_source(spark, tables_dir, "raw_trips"), read_source(spark, tables_dir, "places")
+    recovery.resume_load(raw, places, wh)
+    recovery.resume_load(raw, places, wh)
+    return wh.read("trips", LINE_TRIPS_SCHEMA)
+
+
+def ingest_without_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every delivery but those that repeat an earlier one line for line."""
+    wh = _warehouse(spark, "new-deliveries")
+    layouts = {"landing": read_source(spark, tables_dir, "raw_trips"), "upload": read_source(spark, tables_dir, "upload_trips")}
+    files, places = read_source(spark, tables_dir, "trip_files"), read_source(spark, tables_dir, "places")
+    recovery.load_without_redeliveries(layouts, files, places, wh)
+    return wh.read("trips", LINE_TRIPS_SCHEMA)
+
+
 # Resampling.
 
 SEED = 42
@@ -326,6 +361,16 @@ def synthesize_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_csv_text(spark, _synthetic_csv(spark, tables_dir))
 
 
+def synthesize_city_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resample the trips table, city included, to headered CSV and read it back as text."""
+    trips = _trips(spark, tables_dir).withColumn("city", F.col("origin_city"))
+    seed = trips.select("region", "city", "origin_coord", "destination_coord", "departure_time", "datasource")
+    rows = resample.synthesize(spark, seed, SYNTHETIC_ROWS, SEED).drop("row_id")
+    folder = new_folder(spark, "synthetic-city")
+    write_csv(rows.withColumn("departure_time", ts_text("departure_time")), folder)
+    return read_csv_text(spark, folder)
+
+
 def ingest_synthetic_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resample synthetic trips to CSV, then load them into an empty trips table."""
     folder = _synthetic_csv(spark, tables_dir)

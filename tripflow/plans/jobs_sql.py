@@ -407,3 +407,69 @@ FROM ends e LEFT JOIN near ON e.lat = near.lat AND e.lon = near.lon
 GROUP BY 1, 2"""
 
 JOB_SQL["geocode_audit"] = GEOCODE_AUDIT_SQL
+
+RECONCILE_LOADS_SQL = """
+WITH stored AS (
+  SELECT s.file_id, s.line_no, count(*) AS copies, bool_or(r.file_id IS NOT NULL AND (
+           s.region IS DISTINCT FROM r.region OR s.origin_coord IS DISTINCT FROM r.origin_coord
+           OR s.destination_coord IS DISTINCT FROM r.destination_coord OR s.datetime IS DISTINCT FROM r.datetime
+           OR s.datasource IS DISTINCT FROM r.datasource)) AS differs
+  FROM trip_loads s LEFT JOIN raw_trips r ON s.file_id = r.file_id AND s.line_no = r.line_no GROUP BY 1, 2)
+SELECT file_id, any_value(f.file_name) AS file_name, count(r.line_no) AS delivered,
+       count(*) FILTER (WHERE s.copies IS NULL) AS missing, CAST(coalesce(sum(s.copies - 1), 0) AS BIGINT) AS repeated,
+       count(*) FILTER (WHERE s.differs) AS changed, count(*) FILTER (WHERE r.line_no IS NULL) AS undelivered
+FROM raw_trips r FULL JOIN stored s USING (file_id, line_no) LEFT JOIN trip_files f USING (file_id)
+GROUP BY file_id"""
+
+_LINE_TRIPS = f"""{_ENRICH}
+SELECT r.file_id, r.line_no, {null_rule_sql('r.region')} AS region,
+       {null_rule_sql('r.origin_coord')} AS origin_coord, {null_rule_sql('r.destination_coord')} AS destination_coord,
+       {departure_sql('r.datetime')} AS departure_time, {null_rule_sql('r.datasource')} AS datasource,
+       o.name AS origin_city, o.cc AS origin_country, o.lat AS origin_latitude, o.lon AS origin_longitude,
+       d.name AS destination_city, d.cc AS destination_country, d.lat AS destination_latitude, d.lon AS destination_longitude
+FROM raw_trips r
+JOIN (SELECT * FROM tagged WHERE col = 'origin_coord') o ON o.file_id = r.file_id AND o.line_no = r.line_no
+JOIN (SELECT * FROM tagged WHERE col = 'destination_coord') d ON d.file_id = r.file_id AND d.line_no = r.line_no"""
+
+RESUME_BROKEN_LOAD_SQL = f"""{_LINE_TRIPS}
+WHERE (r.file_id, r.line_no) NOT IN (SELECT (file_id, line_no) FROM trip_loads)"""
+
+# Deliveries are compared as whole sorted lists of lines.
+_ALL_LINES = """SELECT r.file_id, line_no, region, origin_coord, destination_coord, datetime, datasource, arrived_at
+  FROM raw_trips r JOIN trip_files f ON r.file_id = f.file_id AND channel = 'landing'
+  UNION ALL SELECT u.file_id, line_no, Region, ORIGIN_COORD, Destination_Coord, departure_time, DATASOURCE, arrived_at
+  FROM upload_trips u JOIN trip_files f ON u.file_id = f.file_id AND channel = 'upload'"""
+
+INGEST_WITHOUT_REDELIVERIES_SQL = f"""
+WITH every_line AS ({_ALL_LINES}),
+contents AS (SELECT file_id, any_value(arrived_at) AS arrived_at,
+                    list((line_no, region, origin_coord, destination_coord, datetime, datasource) ORDER BY line_no) AS lines
+             FROM every_line GROUP BY file_id),
+firsts AS (SELECT arg_min(file_id, (arrived_at, file_id)) AS file_id FROM contents GROUP BY lines),
+raw_trips AS (SELECT * FROM every_line SEMI JOIN firsts USING (file_id))
+SELECT * FROM ({_LINE_TRIPS})"""
+
+
+def _renamed_end(prefix: str) -> str:
+    has_place = f"isfinite(t.{prefix}_latitude) AND isfinite(t.{prefix}_longitude) AND {prefix}.name IS NOT NULL"
+    return f"CASE WHEN {has_place} THEN {prefix}.name ELSE t.{prefix}_city END AS {prefix}_city"
+
+
+REGEOCODE_TRIPS_SQL = f"""
+WITH pts AS (SELECT lat, lon FROM (SELECT origin_latitude AS lat, origin_longitude AS lon FROM loaded_trips
+             UNION SELECT destination_latitude, destination_longitude FROM loaded_trips) WHERE isfinite(lat) AND isfinite(lon)),
+near AS (SELECT n.lat, n.lon, p.name FROM {NEAREST_SQL.format(points='pts')} n JOIN places p USING (place_id)),
+corrected AS (SELECT {_renamed_end('origin')}, {_renamed_end('destination')}, departure_time FROM loaded_trips t
+  LEFT JOIN near origin ON origin.lat = t.origin_latitude AND origin.lon = t.origin_longitude
+  LEFT JOIN near destination ON destination.lat = t.destination_latitude AND destination.lon = t.destination_longitude)
+SELECT origin_city, destination_city, {time_of_day_sql('departure_time')} AS time_of_day, count(*) AS trip_count
+FROM corrected GROUP BY 1, 2, 3 ORDER BY 1 NULLS LAST, 2 NULLS LAST, 3 NULLS LAST"""
+
+JOB_SQL.update(
+    {
+        "reconcile_loads": RECONCILE_LOADS_SQL,
+        "resume_broken_load": RESUME_BROKEN_LOAD_SQL,
+        "ingest_without_redeliveries": INGEST_WITHOUT_REDELIVERIES_SQL,
+        "regeocode_trips": REGEOCODE_TRIPS_SQL,
+    }
+)

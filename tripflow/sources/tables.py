@@ -7,6 +7,11 @@ from its batch number and replaces only its own partition, so a batch that
 is replayed after a failure overwrites what its first attempt wrote instead
 of adding to it. Readers see the table's own columns; ``load_id`` is kept for
 lineage and incremental work.
+
+A table's files lie in a numbered version folder. Replacing a table writes the
+next version beside the current one, which stays in force until the new one is
+complete; a failed write leaves the table as it was, and a job may read the
+table that it replaces.
 """
 
 from __future__ import annotations
@@ -31,20 +36,32 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._replaced: dict[str, list[str]] = {}
+
+    def _path(self, location: str):
+        """A location as a path of the cluster's file system, and that file system."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _version(self, name: str) -> int | None:
+        """The number of the table's newest complete version."""
+        path, fs = self._path(f"{self.root}/{name}")
+        if not fs.exists(path):
+            return None
+        folders = [status.getPath() for status in fs.listStatus(path)]
+        complete = [f.getName() for f in folders if fs.exists(self._path(f"{f}/_SUCCESS")[0])]
+        return max((int(n.removeprefix("v")) for n in complete), default=None)
 
     def location(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """The folder of the table's current version."""
+        return f"{self.root}/{name}/v{self._version(name) or 0}"
 
     @staticmethod
     def _stored(schema: T.StructType) -> T.StructType:
         return T.StructType(list(schema.fields) + [T.StructField(LOAD_ID, T.StringType())])
 
     def exists(self, name: str) -> bool:
-        """Whether the table's folder exists, asked of the cluster's file system."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.location(name))
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(path))
+        return self._version(name) is not None
 
     def create_if_absent(self, name: str, schema: T.StructType) -> None:
         """Create an empty table unless it exists; an existing table keeps its rows."""
@@ -82,14 +99,22 @@ class Warehouse:
         )
 
     def overwrite(self, name: str, df: DataFrame, schema: T.StructType) -> None:
-        """Replace the whole table with these rows."""
-        rows = self._bind(df, schema).withColumn(LOAD_ID, F.lit(new_load_id("rebuild")))
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(LOAD_ID)
-            .parquet(self.location(name))
-        )
+        """Replace the whole table with these rows, which may be computed from it.
+
+        Rows that carry a ``load_id`` keep it, so a load replayed later still
+        replaces its own rows. Of the versions this object wrote, the last two
+        are kept: readers of the version just replaced can finish.
+        """
+        load_id = F.col(LOAD_ID) if LOAD_ID in df.columns else F.lit(new_load_id("rebuild"))
+        rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], load_id.alias(LOAD_ID))
+        current = self._version(name)
+        target = f"{self.root}/{name}/v{0 if current is None else current + 1}"
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(LOAD_ID).parquet(target)
+        written = self._replaced.setdefault(name, [])
+        written.append(target)
+        while len(written) > 2:
+            path, fs = self._path(written.pop(0))
+            fs.delete(path, True)
 
 
 def read_source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
