@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tripflow.functions.nulls import null_tokens_to_null
+from tripflow.operators import resample
 from tripflow.plans import jobs
 
 
@@ -85,3 +86,26 @@ def test_distinct_point_load(spark, sf0001):
     distinct = with_points.select("origin_latitude", "origin_longitude").distinct().count()
     assert distinct >= 0.99 * with_points.count()
     assert loaded.where("origin_latitude IS NOT NULL AND origin_city IS NULL").count() == 0
+
+
+def test_city_trips_draw_every_distinct_value_alike(spark, sf0001):
+    out = jobs.synthesize_city_trips(spark, sf0001)
+    columns = ["region", "city", "origin_coord", "destination_coord", "departure_time", "datasource"]
+    assert out.columns == columns and out.count() == jobs.SYNTHETIC_ROWS
+    seed = spark.read.parquet(f"{sf0001}/loaded_trips.parquet").withColumn("city", F.col("origin_city"))
+    for c in ("region", "city", "datasource", "origin_coord"):
+        domain = {r[0] for r in seed.select(null_tokens_to_null(c)).distinct().collect()} - {None}
+        got = {r[c]: r["count"] for r in out.groupBy(c).count().collect()}
+        each = jobs.SYNTHETIC_ROWS / len(domain)
+        assert set(got) == domain, c
+        assert all(abs(k - each) <= 6 * each**0.5 + 10 for k in got.values()), c
+    assert out.where(~F.col("departure_time").rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$")).count() == 0
+
+
+def test_frequencies_hold_where_one_value_has_nearly_all_rows(spark):
+    """Made-up values: one hot, and thousands that occur once."""
+    seed = spark.range(40_000).select(F.when(F.col("id") % 10 > 0, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("v"))
+    out = resample.sample_by_frequency(spark, seed, "v", 50_000, 3)
+    assert out.count() == 50_000
+    assert abs(out.where("v = 'hot'").count() / 50_000 - 0.9) < 0.01
+    assert sorted(out.collect()) == sorted(resample.sample_by_frequency(spark, seed.repartition(7), "v", 50_000, 3).collect())
