@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow.operators.partitioning import spread
 from tripflow.schema import TRIPS_SCHEMA
-from tripflow.sources.csv import read_csv_typed, write_csv
+from tripflow.sources.csv import read_csv_by_own_header, read_csv_typed, write_csv
 from tripflow.sources.tables import Warehouse
 from tripflow.streaming.counts import read_raw_stream, start_weekly_region_counts
 from tripflow.plans.marts import WEEKLY_MART_SCHEMA
@@ -79,3 +80,36 @@ def test_counts_take_late_dated_files_and_forget_no_path(spark):
     assert total() == 3
     deliver("first.parquet", now + 20 * day)
     assert total() == 3
+
+
+def test_each_file_is_read_by_its_own_header(spark):
+    """Made-up files: two column orders, another time name, a missing column, and line breaks in a field."""
+    root = new_folder(spark, "own-headers")
+    files = {
+        "a.csv": 'b,A,when\n"x ""1""\nx",1,t1\n,2,t2\n',
+        "b.csv": "WHEN,extra,B\nt3,e,y\n",
+        "c.csv": "a,b\n",
+    }
+    folder = root.removeprefix("file://").removeprefix("file:")
+    os.makedirs(folder)
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(text)
+    got = read_csv_by_own_header(spark, root, ["a", "b", "time"], {"when": "time"}, required=("b",))
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[2]) == [("1", 'x "1"\nx', "t1"), ("2", None, "t2"), (None, "y", "t3")]
+    with pytest.raises(Exception, match="lacks a"):
+        read_csv_by_own_header(spark, root, ["a", "b"], required=("a",)).collect()
+
+
+def test_a_failed_replacement_leaves_the_table(spark):
+    schema = T.StructType.fromDDL("n bigint")
+    wh = Warehouse(spark, new_folder(spark, "replace"))
+    wh.append("t", spark.range(3).toDF("n"), schema, load_id="first")
+    with pytest.raises(Exception, match="made up"):
+        wh.overwrite("t", spark.range(5).select(F.raise_error(F.lit("made up")).cast("long").alias("n")), schema)
+    assert wh.read("t", schema).count() == 3
+    for _ in range(3):  # a table may be replaced by rows computed from it, which keep their load
+        stored = wh.read("t", schema, with_load_id=True)
+        wh.overwrite("t", stored.withColumn("n", F.col("n") + 1), schema)
+    wh.replace_load("t", spark.range(3).toDF("n"), schema, "first")
+    assert sorted(r.n for r in wh.read("t", schema).collect()) == [0, 1, 2]

@@ -23,7 +23,7 @@ from tripflow.operators.conform import conform_schema
 from tripflow.operators.geo import PlaceIndex, build_place_index, enrich_endpoints
 from tripflow.operators.partitioning import spread
 from tripflow.schema import TRIP_TEXT_COLUMNS, TRIPS_COLUMNS, TRIPS_SCHEMA
-from tripflow.sources.csv import apply_null_rule, read_csv_text
+from tripflow.sources.csv import apply_null_rule, read_csv_by_own_header, read_csv_text
 from tripflow.sources.tables import Warehouse
 
 METRICS_SCHEMA = T.StructType(
@@ -126,6 +126,19 @@ def ingest_trips(
     return load_trip_text(read_csv_text(spark, paths), places, warehouse, table)
 
 
+def ingest_mixed_files(
+    spark: SparkSession,
+    paths: str | list[str],
+    places: DataFrame | PlaceIndex,
+    warehouse: Warehouse,
+    table: str = "trips",
+) -> LoadResult:
+    """Load headered trip CSV files whose column order, name case or time name differ from file to file."""
+    coordinates = ("origin_coord", "destination_coord")
+    text = read_csv_by_own_header(spark, paths, TRIP_TEXT_COLUMNS, {"datetime": "departure_time"}, coordinates)
+    return load_trip_text(text, places, warehouse, table)
+
+
 def backfill(
     spark: SparkSession,
     layouts: list[str | list[str]],

@@ -47,6 +47,65 @@ def read_csv_text(spark: SparkSession, paths: str | list[str], recursive: bool =
     return reader.csv(paths)
 
 
+def read_csv_by_own_header(
+    spark: SparkSession,
+    paths: str | list[str],
+    columns: list[str],
+    aliases: dict[str, str] | None = None,
+    required: tuple[str, ...] = (),
+    max_columns: int = 64,
+) -> DataFrame:
+    """Read CSV files whose headers differ: ``columns`` as text, found by each file's own header.
+
+    Names match in any case and order; ``aliases`` maps other names to theirs.
+    A column that a file lacks is NULL in its rows, other columns are dropped.
+    A file that lacks a ``required`` column, names a column twice or has more
+    than ``max_columns`` fails the read. Files are read once: each one is read
+    in order by a single task, which takes the first record as the header.
+    """
+    aliases = aliases or {}
+    fields = ", ".join(f"_{i} string" for i in range(max_columns + 1))
+    options = {**CSV_READ_OPTIONS, "header": "false", "recursiveFileLookup": "true"}
+    records = spark.read.options(**options).schema(fields).csv(paths)
+
+    def positions(record: list[str | None], path: str) -> dict[str, int]:
+        if record[-1] is not None:
+            raise ValueError(f"{path} has more than {max_columns} columns")
+        found: dict[str, int] = {}
+        for i, text in enumerate(record):
+            name = (text or "").lstrip("\ufeff").lower()
+            name = aliases.get(name, name)
+            if name in columns and name in found:
+                raise ValueError(f"{path} has two columns for {name}")
+            found[name] = i
+        missing = [c for c in required if c not in found]
+        if missing:
+            raise ValueError(f"{path} lacks {', '.join(missing)}")
+        return found
+
+    def bind(batches):
+        import pyarrow as pa
+
+        file, found = None, {}
+        for batch in batches:
+            files = batch.column(0).to_pylist()
+            start = 0
+            while start < len(files):
+                end = start + 1
+                while end < len(files) and files[end] == files[start]:
+                    end += 1
+                rows = batch.slice(start, end - start)
+                if files[start] != file:
+                    file = files[start]
+                    found = positions([c[0].as_py() for c in rows.columns[1:]], file)
+                    rows = rows.slice(1)
+                cells = [rows.column(found[c] + 1) if c in found else pa.nulls(rows.num_rows, pa.string()) for c in columns]
+                yield pa.RecordBatch.from_arrays(cells, names=columns)
+                start = end
+
+    return records.select("_metadata.file_path", "*").mapInArrow(bind, ", ".join(f"{c} string" for c in columns))
+
+
 def with_file_name(df: DataFrame, root: str) -> DataFrame:
     """Add ``file_name``, each row's source path relative to ``root``."""
     return df.withColumn("file_name", relative_path(F.col("_metadata.file_path"), root))
