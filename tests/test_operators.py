@@ -262,17 +262,33 @@ def test_dedupe_removes_only_reloaded_batches(spark):
     folder = new_folder(spark, "test-dedupe")
     spark.createDataFrame(table, "region string, coord string, n int").coalesce(1).write.parquet(folder)
     stored = spark.read.parquet(folder)
-    out = dedupe_double_loads(stored, batch_size=40).collect()
+    out = dedupe_double_loads(stored, min_rows=30).collect()
     assert Counter(tuple(r) for r in out) == Counter(rows)
     # The same table stored as several files, in order, gives the same rows.
     positioned = spark.createDataFrame([(i, *r) for i, r in enumerate(table)], "i int, region string, coord string, n int")
     split = new_folder(spark, "test-dedupe-files")
     positioned.repartitionByRange(3, "i").sortWithinPartitions("i").drop("i").write.parquet(split)
     assert len(spark.read.parquet(split).inputFiles()) == 3
-    out = dedupe_double_loads(spark.read.parquet(split), batch_size=40).collect()
+    out = dedupe_double_loads(spark.read.parquet(split), min_rows=30).collect()
     assert Counter(tuple(r) for r in out) == Counter(rows)
 
 
+def test_dedupe_finds_batches_of_any_length_and_number_of_loads(spark, monkeypatch):
+    from tripflow.operators import dedupe
+
+    monkeypatch.setattr(dedupe, "STRETCH", 64)  # runs then cross many stretches
+    rows = [(f"r{i % 7}", i) for i in range(900)]
+    for i in range(205, 300, 10):  # content of the batch that also occurs before it
+        rows[i] = rows[3]
+    short, long = rows[40:75], rows[200:500]
+    # The long batch is loaded three times, the short one twice; 20 repeated rows are too few for a batch.
+    table = rows[:600] + long + short + rows[600:] + long + rows[700:720]
+    folder = new_folder(spark, "test-dedupe-lengths")
+    spark.createDataFrame(table, "region string, n int").coalesce(1).write.parquet(folder)
+    out = dedupe.dedupe_double_loads(spark.read.parquet(folder), min_rows=30).collect()
+    assert Counter(tuple(r) for r in out) == Counter(rows + rows[700:720])
+
+
 def test_shuffled_lookup_equals_broadcast_lookup(spark):
     rng = random.Random(9)
     place_rows = [(i, f"p{i}", "NA", round(rng.uniform(-60, 60), 5), round(rng.uniform(-120, 120), 5)) for i in range(150)]
