@@ -13,7 +13,7 @@ import xxhash
 
 from tripflow.llm.components import components
 from tripflow.llm.decontamination import ItemIndex, find_leaks, split_items, terms
-from tripflow.llm.lines import judge_documents, remove_lines
+from tripflow.llm.lines import judge_documents, line_key, remove_lines
 from tripflow.llm.mixing import _trade, mix, source_targets
 from tripflow.llm.sharding import jump_hash, number_slots, shard_of
 from tripflow.llm.simhash import fingerprint, linked, near_duplicates
@@ -170,6 +170,15 @@ def test_template_lines_are_counted_by_host_and_distinct_document(spark):
     assert all(left[i] == (t.split("\n")[1] if i < 20 else t) for i, t, _ in rows)
 
 
+def test_template_lines_are_counted_whatever_their_hash(spark):
+    draw = random.Random(8)
+    candidates = sorted((prose(draw, 60) for _ in range(2000)), key=lambda x: line_key(x.encode(), "a"))
+    for menu in (candidates[0], candidates[-1]):
+        rows = [(i, f"{menu}\n{prose(draw, 20)}", "a") for i in range(6)]
+        assert not any(r.kept for r in judge_documents(table(spark, rows), most_documents=5).collect())
+        assert all(r.kept for r in judge_documents(table(spark, rows), most_documents=6).collect())
+
+
 def test_targets_share_what_capped_sources_leave():
     sizes = {"b": 100, "a": 1000, None: 50, "c": 0}
     got = source_targets(sizes, [1, 2, 3], 3)

@@ -66,7 +66,7 @@ def _facts(doc_id, source, text: bytes):
         len(text) - len(text.translate(None, SYMBOLS)),
         repeated,
         repeat_words(words),
-        min(lines, default=0),
+        xxhash.xxh64_intdigest(text) - (1 << 63),
         [{"line": k, "words": n} for k, n in lines.items()],
     )
 
@@ -74,8 +74,8 @@ def _facts(doc_id, source, text: bytes):
 def frequent_lines(facts: DataFrame, most_documents: int) -> DataFrame:
     """``line`` of each line that more than ``most_documents`` distinct documents of its host hold.
 
-    Copies and near copies of one document mostly share their line of smallest
-    hash and count as one document through it; they are no sign of a template.
+    Documents of exactly the same text count as one; copies are no sign of a
+    template. ``content`` is the digest of the whole text that tells them apart.
     """
     lines = facts.select("content", F.explode("lines.line").alias("line"))
     return lines.distinct().groupBy("line").count().filter(F.col("count") > most_documents).select("line")
