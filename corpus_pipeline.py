@@ -2,13 +2,16 @@
 
 Each stage takes the documents the stage before has left, calls one operator
 and applies what it decides. Stages hand documents on as Parquet tables in the
-shared folder, so a lost executor costs at most the stage at work. Documents
-are told apart by doc_id: rows that share one are kept or removed together.
+shared folder, so a lost executor costs at most the stage at work. Every row
+gets an id of its own before the first decision and is kept or removed by it,
+as a doc_id may be null or repeated.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.decontamination import find_leaks, split_items
@@ -18,37 +21,66 @@ from tripflow.llm.rows import stored, table
 from tripflow.llm.sharding import number_slots, shard_of
 from tripflow.llm.simhash import near_duplicates
 
+#: Column of the row ids, carried from the first stage until mixing repeats rows.
+ROW = "corpus_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a row id, stored so that every later read finds the same one."""
+    if ROW in docs.columns:
+        return docs
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def by_row(operator: Callable[..., DataFrame], docs: DataFrame, *args) -> DataFrame:
+    """What ``operator``, which tells documents apart by doc_id, finds when row ids stand there."""
+    return operator(docs.withColumn("doc_id", F.col(ROW)), *args).withColumnRenamed("doc_id", ROW)
+
 
 def without(docs: DataFrame, removed: DataFrame) -> DataFrame:
-    """``docs`` but those whose doc_id is in ``removed``.
+    """``docs`` but those whose row id is in ``removed``.
 
     The ids are stored first, so Spark knows their size and sends a short list
     to the documents instead of shuffling the texts.
     """
-    return docs.join(stored(removed.select("doc_id").distinct(), "removed"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(stored(removed.select(ROW).distinct(), "removed"), ROW, "left_anti").select(docs.columns)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that are too short, too repetitive or little more than their host's template lines."""
-    verdicts = judge_documents(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"))
-    return without(docs, verdicts.filter("NOT kept"))
+    docs = numbered(docs)
+    return without(docs, by_row(judge_documents, docs).filter("NOT kept"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of smallest id of each group of near copies."""
-    return without(docs, near_duplicates(docs).filter("component_id != doc_id"))
+    docs = numbered(docs)
+    copies = near_duplicates(docs).filter("component_id != doc_id").select("doc_id").distinct()
+    return without(docs, docs.select(ROW, "doc_id").join(copies, "doc_id"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that hold a benchmark item."""
-    return without(docs, find_leaks(docs, split_items(table(spark, sf_dir, "benchmark"))))
+    docs = numbered(docs)
+    return without(docs, by_row(find_leaks, docs, split_items(table(spark, sf_dir, "benchmark"))))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents so that the sources, in order, weigh 1, 2 and 3 in turn."""
-    copies = mix(docs, weights=[1, 2, 3]).groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies"))
-    taken = docs.select(docs.columns).join(copies.filter("_copies > 0"), "doc_id")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    """Drop or repeat documents so that the sources, in order, weigh 1, 2 and 3 in turn.
+
+    The choice follows from what documents hold, not from where their rows lie.
+    Equal rows share a key and take the numbers of copies decided for it in turn.
+    """
+    docs = numbered(docs)
+    keyed = docs.withColumn("doc_id", F.xxhash64("doc_id", "source", "text"))
+    same = Window.partitionBy("doc_id")
+    decided = mix(keyed, weights=[1, 2, 3]).select(
+        "doc_id", F.col("copies").cast("int").alias("_copies"), F.row_number().over(same.orderBy("copies")).alias("_turn")
+    )
+    rows = keyed.select(ROW, "doc_id", F.row_number().over(same.orderBy(ROW)).alias("_turn"))
+    copies = rows.join(decided, ["doc_id", "_turn"]).filter("_copies > 0").select(ROW, "_copies")
+    taken = docs.join(copies, ROW).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    return taken.select([c for c in docs.columns if c != ROW])
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
