@@ -53,10 +53,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id of each group of near copies."""
+    """Keep one document of each group of near copies: that of smallest doc_id, of equal ones the first row."""
     docs = numbered(docs)
-    copies = near_duplicates(docs).filter("component_id != doc_id").select("doc_id").distinct()
-    return without(docs, docs.select(ROW, "doc_id").join(copies, "doc_id"))
+    groups = stored(by_row(near_duplicates, docs), "row-groups")
+    order = F.struct(F.isnull("doc_id"), "doc_id", ROW)
+    first = groups.join(docs.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(order).alias("first"))
+    return without(docs, groups.join(first.select(f"first.{ROW}"), ROW, "left_anti"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -32,3 +32,9 @@ def test_documents_without_id_are_judged_like_others(spark):
     bad = [prose(draw, 10), f"{prose(draw, 60)} {item} {prose(draw, 60)}"]  # too short, and a benchmark item
     rows = [(i if i % 2 else None, t) for i, t in enumerate(good)] + [(None, t) for t in bad]
     assert texts_after(spark, rows, item) == Counter(good)
+
+
+def test_one_row_stays_of_a_table_loaded_twice(spark):
+    draw = random.Random(2)
+    rows = [(i if i else None, prose(draw, 120)) for i in range(12)]
+    assert texts_after(spark, rows + rows) == Counter(t for _, t in rows)
