@@ -71,6 +71,16 @@ def test_reputation_is_shrunk_towards_the_domain(spark):
     assert got["a.bad.org"].good_rate < got["new.good.org"].good_rate < got["x.good.org"].good_rate
 
 
+def test_new_domains_are_blocked_with_their_suffix(spark):
+    rows = [(f"www.{i}.bad", 0) for i in range(20) for _ in range(10)] + [(f"www.{i}.fine", 1) for i in range(20) for _ in range(10)]
+    rows += [(f"www.{i}.mixed", i % 2) for i in range(20) for _ in range(10)]
+    rows += [(f"new.{suffix}", None) for suffix in ("bad", "fine", "mixed")]
+    got = {r.host: r.blocked for r in host_reputation(spark.createDataFrame(rows, "host string, good int")).collect()}
+    assert got["new.bad"] and not got["new.fine"] and not got["new.mixed"]
+    unlabelled = spark.createDataFrame([("a.b", None)], "host string, good int")
+    assert not host_reputation(unlabelled).first().blocked
+
+
 def test_network_gradients_match_differences():
     draw = np.random.default_rng(3)
     net = Network(features=4, hidden=3, dtype=np.float64)

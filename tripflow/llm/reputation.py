@@ -5,8 +5,8 @@ pages is therefore shrunk towards that of its registered domain, the domain's
 towards its suffix and the suffix's towards all pages, each by a beta prior
 whose weight is fitted to how much the groups of that level differ. A host is
 blocked once its rate of bad pages is above a limit even at the lower bound
-of the posterior, so hosts without labels follow their domain and are blocked
-only with it.
+of the posterior. Hosts without labels follow their domain, and domains
+without labels their suffix; the more such groups differ, the lower the bound.
 """
 
 from __future__ import annotations
@@ -64,8 +64,8 @@ def host_reputation(outcomes: DataFrame, limit: float = 0.3, z: float = 1.645) -
 
     Returns host, labelled, good_rate (posterior mean), bad_bound (lower bound
     of the rate of bad pages, ``z`` standard deviations below its mean) and
-    blocked (bad_bound over ``limit``). No host is blocked unless some page of
-    its registered domain is labelled.
+    blocked (bad_bound over ``limit``). The deviation counts what is unknown of
+    the domain, the suffix and all pages by the share that the host takes from them.
     """
     label = F.element_at(F.split("host", r"\."), -1)
     two = F.substring_index("host", ".", -2)
@@ -78,29 +78,28 @@ def host_reputation(outcomes: DataFrame, limit: float = 0.3, z: float = 1.645) -
         "host-counts",
     )
     total = hosts.agg(F.sum("n").alias("n"), F.sum("k").alias("k")).first()
+    size = (total.n or 0) + 2
+    mean = ((total.k or 0) + 1) / size
     level = None
     for key, parents in (("suffix", []), ("domain", ["suffix"]), ("host", ["domain"])):
         keys = [key, *parents]
         groups = hosts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
         if level is None:
-            groups = groups.withColumn("prior", F.lit((total.k + 1) / (total.n + 2) if total.n else 0.5))
+            groups = groups.select("*", F.lit(mean).alias("prior"), F.lit(mean * (1 - mean) / (size + 1)).alias("variance"))
         else:
             groups = salted_join(groups, level, parents)
         weight = groups.agg(_prior_weight(F.col("k"), F.col("n"), F.col("prior"))).first()[0] or 1000.0
-        a, size = F.col("k") + weight * F.col("prior"), F.col("n") + weight
-        rate = (a / size).alias("prior")
-        if key == "host":
-            level = groups.select("host", rate, F.col("n").alias("labelled"), size.alias("size"), "known")
-        else:
-            level = groups.select(key, rate, F.col("n").alias("known"))
-    bad = 1 - F.col("prior")
-    bound = F.greatest(F.lit(0.0), bad - z * F.sqrt(bad * F.col("prior") / (F.col("size") + 1)))
+        size = F.col("n") + weight
+        rate, taken = (F.col("k") + weight * F.col("prior")) / size, weight / size
+        variance = rate * (1 - rate) / (size + 1) + taken * taken * F.col("variance")
+        level = groups.select(key, rate.alias("prior"), variance.alias("variance"), F.col("n").alias("labelled"))
+    bound = F.greatest(F.lit(0.0), 1 - F.col("prior") - z * F.sqrt("variance"))
     return level.select(
         "host",
         F.col("labelled").cast("long").alias("labelled"),
         F.col("prior").alias("good_rate"),
         bound.alias("bad_bound"),
-        ((bound > limit) & (F.col("known") > 0)).alias("blocked"),
+        (bound > limit).alias("blocked"),
     )
 
 
