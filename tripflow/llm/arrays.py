@@ -9,3 +9,14 @@ def positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The places ``starts[i]`` to ``starts[i] + lengths[i] - 1`` of every i, one run after the other."""
     before = np.cumsum(lengths) - lengths
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
+
+
+def span_hashes(codes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of bytes, the same for equal stretches anywhere."""
+    powers = np.full(len(codes) + 1, 0x9E3779B97F4A7C15, np.uint64)
+    powers[0] = 1
+    powers = np.cumprod(powers)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((codes + np.uint64(1)) * powers[-2::-1])])
+    found = (sums[stops] - sums[starts]) * powers[starts]
+    found = (found ^ (found >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return found ^ (found >> np.uint64(29))

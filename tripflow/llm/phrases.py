@@ -14,17 +14,21 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tripflow.llm.arrays import positions
+from tripflow.llm.arrays import positions, span_hashes
 from tripflow.llm.components import components
-from tripflow.llm.rows import salted_join, stored, table, utf8
+from tripflow.llm.rows import salted_join, stored, table, to_batch, utf8
 
 #: A-Z in lower case, tabs as blanks, and a line feed for each character that ends a piece.
 PIECES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
+BLANK, END = 32, 10
 #: Bytes of text cut into runs at a time; a longer piece is cut as a whole.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 #: Groups that each language's phrases are dealt to before the best ones are ranked.
 RANK_GROUPS = 64
 
@@ -32,21 +36,52 @@ RANK_GROUPS = 64
 def word_runs(text: bytes, width: int) -> pa.Array:
     """For every word of ``text``, the run of up to ``width`` words that starts there and ends in its piece.
 
-    Pieces end with a line feed; words are joined by single blanks.
+    Pieces end with a line feed; a run has single blanks between its words and
+    a line feed after the last.
     """
-    codes = np.frombuffer(text, np.uint8)
-    blank = codes == 32
-    codes = codes[~blank | ~np.concatenate([[False], blank[:-1]])]
-    ends = codes == 10
-    word = ~ends & (codes != 32)
+    codes = np.frombuffer(text + b"\n", np.uint8)
+    blank = codes == BLANK
+    # Of several blanks the last stays, and none before the end of a piece.
+    codes = codes[~blank | ~np.concatenate([blank[1:] | (codes[1:] == END), [False]])]
+    ends = codes == END
+    word = ~ends & (codes != BLANK)
     starts = np.flatnonzero(word & ~np.concatenate([[False], word[:-1]]))
     stops = np.flatnonzero(word & ~np.concatenate([word[1:], [False]])) + 1
     piece = np.cumsum(ends)[starts]
     last = np.minimum(np.arange(len(starts)) + width, np.searchsorted(piece, piece, "right")) - 1
-    lengths = stops[last] - starts
-    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    lengths = stops[last] - starts + 1
     data = codes[positions(starts, lengths)]
-    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data))
+    bounds = np.concatenate([[0], np.cumsum(lengths)])
+    data[bounds[1:] - 1] = END
+    return strings(data, bounds)
+
+
+def strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Texts that lie end to end in ``data``, between ``bounds``."""
+    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
+
+
+def runs_of(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a column of texts, end to end, and their bounds."""
+    texts = texts.combine_chunks()
+    _, bounds, data = texts.buffers()
+    if not len(texts):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    bounds = np.frombuffer(bounds, np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def first_words(data: np.ndarray, bounds: np.ndarray, words: int) -> np.ndarray:
+    """Where the first ``words`` words of each run stop; shorter runs stop before their line feed."""
+    blanks = np.append(np.flatnonzero(data == BLANK), len(data))
+    nth = np.minimum(np.searchsorted(blanks, bounds[:-1]) + words - 1, len(blanks) - 1)
+    return np.minimum(blanks[nth], bounds[1:] - 1)
+
+
+def total(texts: pa.Array, counts: pa.Array) -> pa.Table:
+    """Each different text with the sum of its counts, as ``phrase`` and ``n``."""
+    sums = pa.table({"phrase": texts, "n": counts}).group_by("phrase", use_threads=False).aggregate([("n", "sum")])
+    return pa.table({"phrase": sums["phrase"], "n": sums["n_sum"]})
 
 
 def _chunks(text: bytes):
@@ -58,44 +93,78 @@ def _chunks(text: bytes):
         start = stop
 
 
-def count_edges(docs: DataFrame, longest: int) -> DataFrame:
-    """lang, node, run and n: occurrences of each run of ``longest`` words and of the shorter ones that end a piece.
+def count_edges(docs: DataFrame, longest: int, part_bytes: int = 8 << 20) -> DataFrame:
+    """lang, part, runs and counts: how often runs of ``longest`` words occur, and shorter ones that end a piece.
 
-    ``node`` has the first ``longest - 1`` words. Tasks add up equal runs of a
-    chunk before rows are shuffled by node.
+    A row packs the runs that a chunk of text sends to one part of the graph,
+    with their counts in the chunk. All edges of a node go to the same part,
+    and there is one part for every ``part_bytes`` of text.
     """
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), utf8("text").alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = size // part_bytes + 1
+
+    def packed(chunk):
+        runs = word_runs(chunk, longest)
+        edges = total(runs, pa.array(np.ones(len(runs), np.int64)))
+        data, bounds = runs_of(edges["phrase"])
+        part = span_hashes(data, bounds[:-1], first_words(data, bounds, longest - 1)) % np.uint64(parts)
+        order = np.argsort(part, kind="stable")
+        data = data[positions(bounds[order], np.diff(bounds)[order])]
+        bounds = np.concatenate([[0], np.cumsum(np.diff(bounds)[order])])
+        counts = edges["n"].to_numpy()[order]
+        found, first = np.unique(part[order], return_index=True)
+        for p, a, b in zip(found.tolist(), first, [*first[1:], len(order)], strict=True):
+            yield p, data[bounds[a] : bounds[b]].tobytes(), counts[a:b].astype("<i8").tobytes()
 
     def count(batches):
         for batch in batches:
-            texts = {}
+            by_lang = {}
             for lang, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                texts.setdefault(lang, []).append(text)
-            for lang, found in texts.items():
+                by_lang.setdefault(lang, []).append(text)
+            for lang, found in by_lang.items():
                 for chunk in _chunks(b"\n".join(found).translate(PIECES)):
-                    runs = pa.table({"run": word_runs(chunk, longest)}).group_by("run", use_threads=False).aggregate([([], "count_all")])
-                    langs = pa.array([lang], pa.string()).take(pa.array(np.zeros(runs.num_rows, np.int64)))
-                    yield from pa.table({"lang": langs, "run": runs["run"], "n": runs["count_all"]}).to_batches()
+                    if rows := [(lang, *row) for row in packed(chunk)]:
+                        yield to_batch(rows, arrow)
 
-    runs = docs.select(F.coalesce("lang", F.lit("und")), utf8("text")).mapInArrow(count, "lang string, run string, n long")
-    by_node = runs.withColumn("node", F.substring_index("run", " ", longest - 1)).repartition("lang", "node")
-    return by_node.groupBy("lang", "node", "run").agg(F.sum("n").alias("n"))
+    schema = "lang string, part long, runs binary, counts binary"
+    arrow = to_arrow_schema(T.StructType.fromDDL(schema))
+    return texts.mapInArrow(count, schema)
 
 
 def phrase_counts(edges: DataFrame, longest: int, least: int) -> DataFrame:
     """lang, phrase, words and n of all single words and of longer phrases with ``n >= least``."""
-    frequent = F.when((F.col("n") >= least) & (F.col("run") != F.col("node")), F.struct(F.col("run").alias("phrase"), "n"))
-    nodes = edges.groupBy("lang", "node").agg(F.sum("n").alias("flow"), F.collect_list(frequent).alias("edges"))
-    sums = []
-    for k in range(1, longest):
-        start = F.substring_index("node", " ", k)
-        counts = F.lit(True) if k == 1 else start != F.substring_index("node", " ", k - 1)
-        if k > 1 and k == longest - 1:  # the whole node, found nowhere else
-            counts &= F.col("flow") >= least
-        sums.append(F.when(counts, F.struct(start.alias("phrase"), F.col("flow").alias("n"))))
-    parts = nodes.select("lang", F.explode(F.concat(F.array_compact(F.array(*sums)), "edges")).alias("part"))
-    totals = parts.groupBy("lang", "part.phrase").agg(F.sum("part.n").alias("n"))
-    words = F.length("phrase") - F.length(F.replace("phrase", F.lit(" "), F.lit(""))) + 1
-    return totals.withColumn("words", words).filter((F.col("words") == 1) | (F.col("n") >= least))
+
+    def flow(key, rows):
+        data = np.frombuffer(b"".join(rows["runs"].to_pylist()), np.uint8)
+        bounds = np.concatenate([[0], np.flatnonzero(data == END) + 1])
+        counts = pa.array(np.frombuffer(b"".join(rows["counts"].to_pylist()), "<i8"))
+        whole = total(strings(data, bounds), counts)
+        found = [(longest, whole)]
+        for words in range(longest - 1, 0, -1):
+            stops = first_words(data, bounds, words)
+            lengths = stops - bounds[:-1] + 1
+            data = data[positions(bounds[:-1], lengths)]
+            bounds = np.concatenate([[0], np.cumsum(lengths)])
+            data[bounds[1:] - 1] = END
+            node = total(strings(data, bounds), counts)
+            found.append((words, node))
+            data, bounds = runs_of(node["phrase"])
+            counts = node["n"]
+        tables = []
+        for words, table in found:
+            blanks = pc.count_substring(table["phrase"], " ")
+            keep = pc.equal(blanks, words - 1)
+            if words >= max(2, longest - 1):  # found in this part alone
+                keep = pc.and_(keep, pc.greater_equal(table["n"], least))
+            table = table.filter(keep)
+            langs = pa.array([key[0].as_py()] * table.num_rows, pa.string())
+            kinds = pa.array(np.full(table.num_rows, words, np.int32))
+            tables.append(pa.table({"lang": langs, "phrase": pc.utf8_rtrim(table["phrase"], "\n"), "words": kinds, "n": table["n"]}))
+        return pa.concat_tables(tables)
+
+    sums = edges.groupBy("lang", "part").applyInArrow(flow, "lang string, phrase string, words int, n long")
+    return sums.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).filter((F.col("words") == 1) | (F.col("n") >= least))
 
 
 def path_words(phrases: DataFrame, longest: int) -> DataFrame:

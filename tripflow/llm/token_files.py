@@ -37,7 +37,7 @@ BLOCK, FITTING = 1024, 0.9
 #: Start of a block: smallest id, bits per id, number of exceptions.
 HEAD = np.dtype([("low", "<u4"), ("width", "<u2"), ("exceptions", "<u2")])
 #: End of a file: numbers of ids, blocks and documents, and a mark.
-TAIL, MARK = struct.Struct("<QQQ8s"), b"TOKPFOR1"
+TAIL, MARK = "<QQQ8s", b"TOKPFOR1"
 #: Bytes of text encoded at a time, and different words a task remembers.
 SLICE_BYTES, KNOWN_WORDS = 4 << 20, 1_000_000
 
@@ -185,7 +185,7 @@ class _Writer:
             np.array([d or 0 for d in self.doc_ids], "<i8"),
             np.concatenate(self.lengths).astype("<u8"),
         ]
-        end = b"".join(a.tobytes() for a in index) + TAIL.pack(self.tokens, len(self.starts) - 1, len(self.doc_ids), MARK)
+        end = b"".join(a.tobytes() for a in index) + struct.pack(TAIL, self.tokens, len(self.starts) - 1, len(self.doc_ids), MARK)
         self.stream.write(end)
         self.stream.close()
         return self.part, self.roll, self.file, len(self.doc_ids), self.tokens, self.starts[-1] + len(end)
@@ -198,12 +198,13 @@ class TokenFile:
         fs, path = file_system(folder)
         self.stream = fs.open_input_file(f"{path}/{file}")
         size = self.stream.size()
-        self.tokens, blocks, documents, mark = TAIL.unpack(self.stream.read_at(TAIL.size, size - TAIL.size))
+        tail = struct.calcsize(TAIL)
+        self.tokens, blocks, documents, mark = struct.unpack(TAIL, self.stream.read_at(tail, size - tail))
         if mark != MARK:
             raise ValueError(f"{file} is not a complete token file")
         layout = [("<u8", blocks + 1), ("u1", documents), ("<i8", documents), ("<u8", documents)]
         length = sum(np.dtype(kind).itemsize * n for kind, n in layout)
-        index, at, parts = self.stream.read_at(length, size - TAIL.size - length), 0, []
+        index, at, parts = self.stream.read_at(length, size - tail - length), 0, []
         for kind, n in layout:
             parts.append(np.frombuffer(index, kind, n, at))
             at += parts[-1].nbytes
