@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tripflow.operators import analytics, geo, resample
+from tripflow.operators import analytics, geo, resample, tiles
 from tripflow.operators.conform import LayoutError, conform_schema
 from tripflow.plans.ingest import ingest_trips
 from tripflow.schema import PLACES_SCHEMA, TRIPS_SCHEMA
@@ -289,21 +289,43 @@ def test_dedupe_finds_batches_of_any_length_and_number_of_loads(spark, monkeypat
     assert Counter(tuple(r) for r in out) == Counter(rows + rows[700:720])
 
 
-def test_shuffled_lookup_equals_broadcast_lookup(spark):
+def test_tiled_search_matches_brute_force(spark):
+    """Dense clusters, lone places, twins and points far off, among far more tiles than one."""
     rng = random.Random(9)
-    place_rows = [(i, f"p{i}", "NA", round(rng.uniform(-60, 60), 5), round(rng.uniform(-120, 120), 5)) for i in range(150)]
-    points = [(rng.uniform(-70, 70), rng.uniform(-130, 130)) for _ in range(400)] + [(95.0, 200.0)]
+    place_rows = [(i, f"p{i}", "NA", round(rng.uniform(-60, 60), 5), round(rng.uniform(-120, 120), 5)) for i in range(300)]
+    place_rows += [(1000 + i, f"d{i}", "XX", 45 + i // 60 / 128, 7 + i % 60 / 128) for i in range(2400)]
+    place_rows += [(9001, "twin-b", "BB", 10.0, 10.0), (9000, "twin-a", "AA", 10.0, 10.0)]
+    points = [(rng.uniform(-70, 70), rng.uniform(-130, 130)) for _ in range(300)]
+    points += [(45 + rng.uniform(-0.2, 0.6), 7 + rng.uniform(-0.2, 0.8)) for _ in range(300)]
+    points += [(45 + 1 / 256, 7 + 1 / 256), (10.0, 10.0), (95.0, 200.0), (1e200, -1e200), (-1e308, 1e308)]
+    index = geo.build_place_index(places(spark, place_rows), max_broadcast_places=10)
+    assert len(tiles.tile_places(places(spark, place_rows), len(place_rows)).numbers) > 20
     df = spark.createDataFrame(points, "lat double, lon double")
-    pl = places(spark, place_rows)
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    got = geo.nearest_place(df, index).collect()
+    assert {(r.lat, r.lon): (r.dist2, r.place_id) for r in got} == brute_force(points, place_rows)
+    names = {p[0]: p[1:3] for p in place_rows}
+    assert all((r.name, r.cc) == names[r.place_id] for r in got)
+
+
+def test_rows_of_busy_or_missing_points_stay_spread(spark):
+    """With a large place list, a hub of a third of the rows and rows without a point fill no partition of their own."""
+    point = lambda lat, lon: F.when(lat.isNotNull(), F.struct(lat.cast("double").alias("lat"), lon.cast("double").alias("lon")))
+    i = F.col("id")
+    lat = F.when(i % 3 == 0, 5).when(i % 3 == 1, i / 1000 - 20)
+    df = spark.range(30_000).select("id", point(lat, i % 50).alias("origin_point"), point(F.when(i % 3 > 0, 5), F.lit(5)).alias("destination_point"))
+    place_rows = [(n, f"p{n}", "NA", n % 40 - 20.0, n // 40 * 2.5) for n in range(800)]
+    small = geo.enrich_endpoints(df, geo.build_place_index(places(spark, place_rows)))
+    old = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    for k, v in zip(old, ("false", "-1")):
+        spark.conf.set(k, v)
     try:
-        shuffled = geo.build_place_index(pl, max_broadcast_places=10)
-        assert not shuffled.broadcast
-        got = {(r.lat, r.lon): (r.dist2, r.place_id) for r in geo.nearest_place(df, shuffled).collect()}
+        large = geo.enrich_endpoints(df, geo.build_place_index(places(spark, place_rows), max_broadcast_places=10)).checkpoint()
+        sizes = sorted(r["count"] for r in large.groupBy(F.spark_partition_id()).count().collect())
     finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
-    assert got == brute_force(points, place_rows)
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert sorted(map(str, large.collect())) == sorted(map(str, small.collect()))
+    assert len(sizes) == 8 and sizes[-1] < 1.2 * sizes[4]
 
 
 @pytest.mark.parametrize("name", ["trip_time_parts", "mart_region_weekly", "latest_per_region", "csv_sink"])

@@ -16,18 +16,22 @@ therefore gets the exact answer, and each row joins at most one index row per
 level, so row counts never change.
 
 When the place list is within ``max_broadcast_places`` the indexes are
-broadcast and the whole lookup runs inside the map stage of the points. A
-larger list falls back to shuffled joins on the cell key, which adaptive
-query execution splits where a cell is hot.
+broadcast and the whole lookup runs inside the map stage of the points. For a
+larger list the distinct points alone are resolved, by
+:mod:`tripflow.operators.tiles`, and then joined to the rows.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.operators.tiles import nearest_in_tiles, tile_places
+
 # Cell sizes in degrees, finest first. Each level resolves the points whose
 # nearest place lies within one cell size; the rest fall through.
 DEFAULT_LEVELS = (1.0 / 32.0, 1.0 / 8.0, 1.0, 8.0)
@@ -39,6 +43,9 @@ _GRID_LIMIT = 1.0e12
 # Accept a winner only when it is clearly inside the cell size, so rounding in
 # the cell arithmetic can never accept a wrong place.
 _GUARD = 1.0 - 1.0e-9
+# Points joined to their rows without a shuffle. Every point that more than a
+# thousandth of the rows share is among the thousand with the most rows.
+HOT_POINTS = 1000
 
 
 # Column names of the index tables. The same names are used for every lookup,
@@ -52,17 +59,20 @@ _WIN, _DISTS, _MIN = "_tf_level_winner", "_tf_dists", "_tf_min"
 
 @dataclass(frozen=True)
 class PlaceIndex:
-    """Candidate arrays of the place list, one DataFrame per grid level."""
+    """A way to find nearest places: candidate arrays for one DataFrame per grid level, or ``search``.
 
-    levels: tuple[float, ...]
-    grids: tuple[DataFrame, ...]
-    everything: DataFrame
-    names: DataFrame
-    broadcast: bool
-    empty: bool
+    ``search`` takes distinct points (lat, lon) and returns them with
+    place_id, name, cc and dist2. ``found`` has such points already, with the
+    number of rows at each.
+    """
 
-    def side(self, df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if self.broadcast else df
+    levels: tuple[float, ...] = ()
+    grids: tuple[DataFrame, ...] = ()
+    everything: DataFrame | None = None
+    names: DataFrame | None = None
+    empty: bool = False
+    search: Callable[[DataFrame], DataFrame] | None = None
+    found: DataFrame | None = None
 
 
 def _candidates(grouped) -> DataFrame:
@@ -93,6 +103,8 @@ def build_place_index(
     """
     slim = places.select("place_id", "lat", "lon")
     n_places = slim.count()
+    if n_places > max_broadcast_places:
+        return PlaceIndex(search=partial(nearest_in_tiles, tiles=tile_places(places, n_places)))
     grids = []
     offsets = [(di, dj) for di in (-1, 0, 1) for dj in (-1, 0, 1)]
     for h in levels:
@@ -113,7 +125,6 @@ def build_place_index(
         grids=tuple(grids),
         everything=everything,
         names=names,
-        broadcast=n_places <= max_broadcast_places,
         empty=n_places == 0,
     )
 
@@ -144,7 +155,7 @@ def with_nearest_place(
         else:
             key_i = F.when(open_row & on_grid, F.floor(plat / F.lit(h)))
             key_j = F.when(open_row & on_grid, F.floor(plon / F.lit(h)))
-        out = out.withColumns({_CI: key_i, _CJ: key_j}).join(index.side(grid), on=[_CI, _CJ], how="left")
+        out = out.withColumns({_CI: key_i, _CJ: key_j}).join(F.broadcast(grid), on=[_CI, _CJ], how="left")
         # Distances are computed once per candidate, in their own projection;
         # the first position of the least distance names the winner, which is
         # kept only when it is closer than the cell size.
@@ -162,13 +173,15 @@ def with_nearest_place(
 def with_place_names(df: DataFrame, index: PlaceIndex, prefix: str) -> DataFrame:
     """Add ``{prefix}_name`` and ``{prefix}_cc`` for ``{prefix}_place_id``."""
     keyed = df.withColumnRenamed(f"{prefix}_place_id", _PID)
-    named = keyed.join(index.side(index.names), on=_PID, how="left")
+    named = keyed.join(F.broadcast(index.names), on=_PID, how="left")
     return named.withColumnsRenamed({_PID: f"{prefix}_place_id", _NAME: f"{prefix}_name", _CC: f"{prefix}_cc"})
 
 
 def nearest_place(points: DataFrame, index: PlaceIndex) -> DataFrame:
-    """For a DataFrame of ``(lat, lon)`` points: the place_id, name, cc and
+    """For a DataFrame of distinct ``(lat, lon)`` points: the place_id, name, cc and
     dist2 of each point's nearest place."""
+    if index.search:
+        return index.search(points)
     found = with_nearest_place(points, "lat", "lon", index, "p")
     named = with_place_names(found, index, "p")
     return named.select(
@@ -181,6 +194,58 @@ def nearest_place(points: DataFrame, index: PlaceIndex) -> DataFrame:
     )
 
 
+def attach_places(df: DataFrame, lat: str, lon: str, found: DataFrame, prefix: str) -> DataFrame:
+    """Add ``{prefix}_place_id``, ``_dist2``, ``_name`` and ``_cc`` from resolved points to the rows of ``df``.
+
+    ``found`` has one row per point (lat, lon), with its places and ``n``, the
+    number of rows at the point. The points with the most rows are sent to all
+    tasks. The other rows are shuffled by point, and rows that need nothing
+    more, by a hash of their own, so no key gathers many rows.
+    """
+    values = F.struct("place_id", "dist2", "name", "cc")
+    known = found.select(F.col("lat").alias("_p_lat"), F.col("lon").alias("_p_lon"), values.alias("_p"), "n")
+    hot = known.orderBy(F.desc("n"), "_p_lat", "_p_lon").limit(HOT_POINTS)
+    hot = hot.select(F.col("_p_lat").alias("_h_lat"), F.col("_p_lon").alias("_h_lon"), F.col("_p").alias("_h"))
+    out = df.join(F.broadcast(hot), (F.col(lat) == F.col("_h_lat")) & (F.col(lon) == F.col("_h_lon")), "left")
+    still_open = F.col("_h").isNull() & F.col(lat).isNotNull() & F.col(lon).isNotNull()
+    spread = F.when(still_open, F.xxhash64(lat, lon)).otherwise(F.xxhash64(*df.columns))
+    out = out.withColumns({"_o_lat": F.when(still_open, F.col(lat)), "_o_lon": F.when(still_open, F.col(lon)), "_spread": spread})
+    known = known.drop("n").withColumn("_p_spread", F.xxhash64("_p_lat", "_p_lon"))
+    same = (F.col("_o_lat") == F.col("_p_lat")) & (F.col("_o_lon") == F.col("_p_lon")) & (F.col("_spread") == F.col("_p_spread"))
+    place = F.coalesce("_h", "_p")
+    added = [place[c].alias(f"{prefix}_{c}") for c in ("place_id", "dist2", "name", "cc")]
+    return out.join(known, same, "left").select(*df.columns, *added)
+
+
+def with_places(df: DataFrame, points: dict[str, tuple[str, str]], index: PlaceIndex) -> DataFrame:
+    """Add ``{prefix}_place_id``, ``_dist2``, ``_name`` and ``_cc`` for each prefix's point (lat, lon).
+
+    An index with a search of its own is asked once for each distinct point of all prefixes.
+    """
+    if not index.search:
+        for prefix, (lat, lon) in points.items():
+            df = with_place_names(with_nearest_place(df, lat, lon, index, prefix), index, prefix)
+        return df
+    found = index.found or search_points(df, points, index).found
+    for prefix, (lat, lon) in points.items():
+        df = attach_places(df, lat, lon, found, prefix)
+    return df
+
+
+def search_points(df: DataFrame, points: dict[str, tuple[str, str]], index: PlaceIndex) -> PlaceIndex:
+    """``index`` with the places of all points (lat, lon) of ``df`` found, if it has a search of its own."""
+    if not index.search:
+        return index
+    ends = F.array(*[F.struct(F.col(lat).alias("lat"), F.col(lon).alias("lon")) for lat, lon in points.values()])
+    counted = point_counts(df.select(F.explode(ends).alias("pt")).select("pt.lat", "pt.lon"))
+    return replace(index, found=index.search(counted).join(counted, ["lat", "lon"]).checkpoint())
+
+
+def point_counts(points: DataFrame) -> DataFrame:
+    """lat, lon and ``n``, the number of rows, of each distinct point that isn't NULL."""
+    return points.where("lat IS NOT NULL AND lon IS NOT NULL").groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("n"))
+
+
 def distinct_points(df: DataFrame, point_columns: list[str]) -> DataFrame:
     """The distinct non-NULL points over several ``struct<lat, lon>`` columns.
 
@@ -211,16 +276,11 @@ def enrich_endpoints(
     out = df
     for prefix, point in ends:
         out = out.drop(f"{prefix}_city", f"{prefix}_country", f"{prefix}_latitude", f"{prefix}_longitude")
-        out = out.withColumn(f"{prefix}_latitude", F.col(point)["lat"]).withColumn(
-            f"{prefix}_longitude", F.col(point)["lon"]
-        )
-        out = with_nearest_place(out, f"{prefix}_latitude", f"{prefix}_longitude", index, f"_{prefix}")
-        out = with_place_names(out, index, f"_{prefix}")
-        out = (
-            out.withColumnRenamed(f"_{prefix}_name", f"{prefix}_city")
-            .withColumnRenamed(f"_{prefix}_cc", f"{prefix}_country")
-            .drop(f"_{prefix}_place_id", f"_{prefix}_dist2")
-        )
+        out = out.withColumns({f"{prefix}_latitude": F.col(point)["lat"], f"{prefix}_longitude": F.col(point)["lon"]})
+    out = with_places(out, {f"_{prefix}": (f"{prefix}_latitude", f"{prefix}_longitude") for prefix, _ in ends}, index)
+    for prefix, _ in ends:
+        out = out.withColumnsRenamed({f"_{prefix}_name": f"{prefix}_city", f"_{prefix}_cc": f"{prefix}_country"})
+        out = out.drop(f"_{prefix}_place_id", f"_{prefix}_dist2")
     return out
 
 
@@ -237,7 +297,7 @@ def geocode_audit(trips: DataFrame, index: PlaceIndex) -> DataFrame:
         out = out.withColumns(
             {f"_a_{prefix}_lat": F.when(has, F.col(f"{prefix}_latitude")), f"_a_{prefix}_lon": F.when(has, F.col(f"{prefix}_longitude"))}
         )
-        out = with_place_names(with_nearest_place(out, f"_a_{prefix}_lat", f"_a_{prefix}_lon", index, f"_a_{prefix}"), index, f"_a_{prefix}")
+    out = with_places(out, {f"_a_{p}": (f"_a_{p}_lat", f"_a_{p}_lon") for p in ("origin", "destination")}, index)
     ends = []
     for prefix in ("origin", "destination"):
         checked = F.col(f"_a_{prefix}_lat").isNotNull()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.coords import with_point
 from tripflow.functions.nulls import null_tokens_to_null
-from tripflow.operators.geo import PlaceIndex, enrich_endpoints, with_nearest_place, with_place_names
+from tripflow.operators.geo import PlaceIndex, enrich_endpoints, with_places
 from tripflow.schema import TRIP_TEXT_COLUMNS, TRIPS_COLUMNS
 
 _PARTS = ("city", "country", "latitude", "longitude")
@@ -68,7 +68,7 @@ def regeocode_trips(trips: DataFrame, index: PlaceIndex) -> DataFrame:
         lat, lon = F.col(f"{prefix}_latitude"), F.col(f"{prefix}_longitude")
         finite = (F.abs(lat) < float("inf")) & (F.abs(lon) < float("inf"))
         out = out.withColumns({"_near_lat": F.when(finite, lat), "_near_lon": F.when(finite, lon)})
-        out = with_place_names(with_nearest_place(out, "_near_lat", "_near_lon", index, "_near"), index, "_near")
+        out = with_places(out, {"_near": ("_near_lat", "_near_lon")}, index)
         found = F.col("_near_place_id").isNotNull()
         out = out.withColumns(
             {

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from tripflow.functions.coords import with_point
 from tripflow.functions.timeparts import parse_departure
 from tripflow.operators.conform import conform_schema
-from tripflow.operators.geo import PlaceIndex, build_place_index, enrich_endpoints
+from tripflow.operators.geo import PlaceIndex, build_place_index, enrich_endpoints, search_points
 from tripflow.operators.partitioning import spread
 from tripflow.schema import TRIP_TEXT_COLUMNS, TRIPS_COLUMNS, TRIPS_SCHEMA
 from tripflow.sources.csv import apply_null_rule, read_csv_by_own_header, read_csv_text
@@ -106,6 +106,9 @@ def load_trip_text(
     """
     index = places if isinstance(places, PlaceIndex) else build_place_index(places)
     conformed = conform_schema(text)
+    # Points are searched before the rows are counted, as the counts must come from the write alone.
+    ends = {p: (f"{p}_point.lat", f"{p}_point.lon") for p in ("origin", "destination")}
+    index = search_points(parse_trip_text(conformed), ends, index)
     read_obs, load_obs = Observation("rows_read"), Observation("rows_loaded")
     observed = conformed.observe(read_obs, F.count(F.lit(1)).alias("rows_read"))
     rows = trip_rows(observed, index).observe(load_obs, *metric_columns())

@@ -9,7 +9,7 @@ session's shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.coords import point_from_pair, point_from_wkt, with_point
@@ -27,6 +27,8 @@ from tripflow.plans.ingest import ENRICHED_SCHEMA, LINE_TRIPS_SCHEMA, QUARANTINE
 from tripflow.plans.ingest import ingest_raw_and_enriched as load_raw_and_enriched
 from tripflow.plans.ingest import ingest_trips as load_files
 from tripflow.plans.ingest import ingest_with_quarantine as load_with_quarantine
+from tripflow.plans.ingest import load_trip_text, parse_trip_text
+from tripflow.plans.points import PointStore, first_deliveries_of_points
 from tripflow.schema import ENRICH_COLUMNS, TRIPS_COLUMNS, TRIPS_SCHEMA
 from tripflow.sources.csv import read_csv_text, read_csv_typed, write_csv
 from tripflow.sources.json_lines import read_weekly_export, write_json_lines
@@ -317,6 +319,22 @@ def resume_broken_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.read("trips", LINE_TRIPS_SCHEMA)
 
 
+def ingest_with_point_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the landing deliveries in order of arrival, in three loads that share a store of resolved points."""
+    wh = _warehouse(spark, "point-store")
+    store = PointStore(wh, read_source(spark, tables_dir, "places"))
+    raw = read_source(spark, tables_dir, "raw_trips")
+    files = read_source(spark, tables_dir, "trip_files").select("file_id", "arrived_at")
+    # One row per delivery, a few thousand lines each.
+    turn = F.ntile(3).over(Window.orderBy("arrived_at", "file_id")).alias("turn")
+    files = files.join(raw.select("file_id").distinct(), "file_id", "left_semi").select("file_id", "arrived_at", turn).checkpoint()
+    for load in (1, 2, 3):
+        lines = raw.join(files.where(F.col("turn") == load), "file_id").drop("turn")
+        store.extend(first_deliveries_of_points(parse_trip_text(conform_layout(lines, keep=("file_id", "arrived_at")))))
+        load_trip_text(lines, store.index(), wh)
+    return store.read().select("lat", "lon", "place_id", "name", "cc", "first_file_id")
+
+
 def ingest_without_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every delivery but those that repeat an earlier one line for line."""
     wh = _warehouse(spark, "new-deliveries")

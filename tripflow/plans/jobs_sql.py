@@ -473,3 +473,14 @@ JOB_SQL.update(
         "regeocode_trips": REGEOCODE_TRIPS_SQL,
     }
 )
+
+_LISTED_ENDS = f"""(SELECT f.file_id, f.arrived_at, {null_rule_sql('r.origin_coord')} AS t FROM raw_trips r JOIN trip_files f USING (file_id)
+  UNION ALL SELECT f.file_id, f.arrived_at, {null_rule_sql('r.destination_coord')} FROM raw_trips r JOIN trip_files f USING (file_id))"""
+
+INGEST_WITH_POINT_STORE_SQL = f"""
+WITH pts AS (SELECT * FROM {point_rule_sql('file_id, arrived_at', _LISTED_ENDS)} WHERE lat IS NOT NULL AND lon IS NOT NULL),
+firsts AS (SELECT lat, lon, arg_min(file_id, (arrived_at, file_id)) AS first_file_id FROM pts GROUP BY lat, lon)
+SELECT lat, lon, n.place_id, p.name, p.cc, first_file_id
+FROM firsts LEFT JOIN {NEAREST_SQL.format(points='pts')} n USING (lat, lon) LEFT JOIN places p USING (place_id)"""
+
+JOB_SQL["ingest_with_point_store"] = INGEST_WITH_POINT_STORE_SQL
