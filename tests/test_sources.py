@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql import types as T
 
 from tripflow.operators.partitioning import spread
 from tripflow.schema import TRIPS_SCHEMA
-from tripflow.sources.csv import read_csv_by_own_header, read_csv_typed, write_csv
+from tripflow.sources.csv import read_csv_by_own_header, read_csv_text, read_csv_typed, write_csv
 from tripflow.sources.tables import Warehouse
 from tripflow.streaming.counts import read_raw_stream, start_weekly_region_counts
 from tripflow.plans.marts import WEEKLY_MART_SCHEMA
@@ -101,6 +103,36 @@ def test_each_file_is_read_by_its_own_header(spark):
         read_csv_by_own_header(spark, root, ["a", "b"], required=("a",)).collect()
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_large_files_are_read_in_splits(spark, end):
+    """Made-up files far larger than a split, with line breaks, quotes and commas in fields, some longer than a split."""
+    draw = random.Random(len(end))
+    folder = new_folder(spark, "large-csv").removeprefix("file://").removeprefix("file:")
+    os.makedirs(f"{folder}/sub")
+
+    def field():
+        text = "".join(draw.choice(["a", "é", '""', ",", end, " ", "b"]) for _ in range(draw.choice([0, 1, 5, 5, 9, 2500 if draw.random() < 0.05 else 3])))
+        return f'"{text}"' if draw.random() < 0.6 or set(text) & set('",\r\n') else text
+
+    for name, rows in (("big.csv", 1500), ("sub/other.csv", 400), ("small.csv", 2), ("empty.csv", 0)):
+        with open(f"{folder}/{name}", "w", newline="") as f:
+            f.write(f"id,one,two{end}" + "".join(f"{i},{field()},{field()}{end}" for i in range(rows)))
+    want = read_csv_text(spark, folder)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        got = read_csv_text(spark, folder)
+        assert got.select(F.spark_partition_id()).distinct().count() > 10
+        assert got.columns == want.columns
+        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+        with open(f"{folder}/wrong.csv", "w") as f:
+            f.write("id,two,one\n1,2,3\n")
+        with pytest.raises(Exception, match="header"):
+            read_csv_text(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
 def test_a_failed_replacement_leaves_the_table(spark):
     schema = T.StructType.fromDDL("n bigint")
     wh = Warehouse(spark, new_folder(spark, "replace"))

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 #: Input bytes that are worth a task of their own when rows cost much CPU.
 TASK_BYTES = 256 << 10
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of files that Spark gives to one task."""
+    text = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    return spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(text)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Repartition a small ``df`` round-robin so that every core gets a part of it.
 
@@ -22,11 +28,8 @@ def spread(df: DataFrame) -> DataFrame:
         return df
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    split = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
-        spark.conf.get("spark.sql.files.maxPartitionBytes")
-    )
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size >= cores * split:
+    if size >= cores * split_bytes(spark):
         return df
     return df.repartition(min(cores, size // TASK_BYTES + 1))
 

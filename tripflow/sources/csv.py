@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow.functions.nulls import null_tokens_to_null
+from tripflow.operators.partitioning import split_bytes
+from tripflow.sources.csv_split import read_split_csv
 
 # Reader options shared by batch and stream reads of trip files.
 CSV_READ_OPTIONS = {
@@ -41,10 +43,16 @@ def read_csv_text(spark: SparkSession, paths: str | list[str], recursive: bool =
     """Read headered CSV files of one header layout; every column is text.
 
     The header of the files names the columns. A file whose header differs
-    from the others fails the read instead of being bound by position.
+    from the others fails the read instead of being bound by position. Each
+    file is read by one task, unless one is larger than a split: then all are
+    read in splits.
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS).option("recursiveFileLookup", str(recursive).lower())
-    return reader.csv(paths)
+    lookup = {"recursiveFileLookup": str(recursive).lower()}
+    whole = spark.read.options(**CSV_READ_OPTIONS, **lookup).csv(paths)
+    largest = spark.read.format("binaryFile").options(**lookup).load(paths).agg(F.max("length")).first()[0] or 0
+    if largest <= split_bytes(spark):
+        return whole
+    return read_split_csv(spark, paths, recursive, whole.columns, CSV_READ_OPTIONS)
 
 
 def read_csv_by_own_header(
