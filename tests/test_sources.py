@@ -145,3 +145,17 @@ def test_a_failed_replacement_leaves_the_table(spark):
         wh.overwrite("t", stored.withColumn("n", F.col("n") + 1), schema)
     wh.replace_load("t", spark.range(3).toDF("n"), schema, "first")
     assert sorted(r.n for r in wh.read("t", schema).collect()) == [0, 1, 2]
+
+
+def test_loads_appended_during_a_replacement_stay(spark):
+    schema = T.StructType.fromDDL("n bigint")
+    wh = Warehouse(spark, new_folder(spark, "replace-late"))
+    wh.append("t", spark.range(3).toDF("n"), schema)
+    stored = wh.read("t", schema, with_load_id=True)
+    wh.append("t", spark.range(10, 12).toDF("n"), schema, load_id="late")
+    wh.overwrite("t", stored.where("n > 0"), schema)
+    assert sorted(r.n for r in wh.read("t", schema).collect()) == [1, 2, 10, 11]
+    wh.replace_load("t", spark.range(20, 21).toDF("n"), schema, "late")
+    assert sorted(r.n for r in wh.read("t", schema).collect()) == [1, 2, 20]
+    wh.overwrite("t", spark.range(1).toDF("n"), schema)  # rows from elsewhere replace everything
+    assert [r.n for r in wh.read("t", schema).collect()] == [0]

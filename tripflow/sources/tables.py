@@ -98,18 +98,38 @@ class Warehouse:
             .parquet(self.location(name))
         )
 
+    def _loads(self, location: str) -> set[str]:
+        """The folders of the loads in a version of a table."""
+        path, fs = self._path(location)
+        return {f for f in (s.getPath().getName() for s in fs.listStatus(path)) if f.startswith(f"{LOAD_ID}=")}
+
+    def _loads_read(self, df: DataFrame, location: str) -> set[str]:
+        """Of the files that ``df`` is computed from, the folders of those that lie in ``location``."""
+        inside = self._path(location)[0].toUri().getPath() + "/"
+        files = (self._path(f)[0] for f in df.inputFiles())
+        return {f.getParent().getName() for f in files if f.toUri().getPath().startswith(inside)}
+
     def overwrite(self, name: str, df: DataFrame, schema: T.StructType) -> None:
         """Replace the whole table with these rows, which may be computed from it.
 
         Rows that carry a ``load_id`` keep it, so a load replayed later still
-        replaces its own rows. Of the versions this object wrote, the last two
-        are kept: readers of the version just replaced can finish.
+        replaces its own rows. Loads that others appended after ``df`` read the
+        table are carried over; only one job may replace a table at a time. Of
+        the versions this object wrote, the last two are kept: readers of the
+        version just replaced can finish. Versions of other runs stay.
         """
         load_id = F.col(LOAD_ID) if LOAD_ID in df.columns else F.lit(new_load_id("rebuild"))
         rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], load_id.alias(LOAD_ID))
         current = self._version(name)
         target = f"{self.root}/{name}/v{0 if current is None else current + 1}"
+        source = self.location(name)
+        read = self._loads_read(df, source)
         rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(LOAD_ID).parquet(target)
+        if read:
+            missed = sorted(self._loads(source) - read)
+            if missed:
+                late = self.spark.read.schema(self._stored(schema)).option("basePath", source).parquet(*[f"{source}/{m}" for m in missed])
+                late.write.mode("append").partitionBy(LOAD_ID).parquet(target)
         written = self._replaced.setdefault(name, [])
         written.append(target)
         while len(written) > 2:
