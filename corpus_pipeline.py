@@ -21,20 +21,33 @@ from tripflow.llm.rows import stored, table
 from tripflow.llm.sharding import number_slots, shard_of
 from tripflow.llm.simhash import near_duplicates
 
-#: Column of the row ids, carried from the first stage until mixing repeats rows.
-ROW = "corpus_row"
+#: Name of the row ids while a stage works with them, and the mark that tells their column from the documents' own.
+ROW = "_row"
+MARK = {"corpus_row_id": True}
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a row id, stored so that every later read finds the same one."""
-    if ROW in docs.columns:
+    """``docs`` with a row id, stored so that every later read finds the same one.
+
+    The first stage adds the column, under a name that the documents don't
+    have, and it is carried until mixing repeats rows.
+    """
+    if row_column(docs):
         return docs
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    name, taken = "corpus_row", {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return stored(docs.select("*", F.monotonically_increasing_id().alias(name, metadata=MARK)), "numbered")
+
+
+def row_column(docs: DataFrame) -> str | None:
+    """The column of row ids that an earlier stage added."""
+    return next((f.name for f in docs.schema if f.metadata == MARK), None)
 
 
 def by_row(operator: Callable[..., DataFrame], docs: DataFrame, *args) -> DataFrame:
     """What ``operator``, which tells documents apart by doc_id, finds when row ids stand there."""
-    return operator(docs.withColumn("doc_id", F.col(ROW)), *args).withColumnRenamed("doc_id", ROW)
+    return operator(docs.withColumn("doc_id", F.col(row_column(docs))), *args).withColumnRenamed("doc_id", ROW)
 
 
 def without(docs: DataFrame, removed: DataFrame) -> DataFrame:
@@ -43,7 +56,8 @@ def without(docs: DataFrame, removed: DataFrame) -> DataFrame:
     The ids are stored first, so Spark knows their size and sends a short list
     to the documents instead of shuffling the texts.
     """
-    return docs.join(stored(removed.select(ROW).distinct(), "removed"), ROW, "left_anti").select(docs.columns)
+    removed = stored(removed.select(ROW).distinct(), "removed")
+    return docs.join(removed, docs[row_column(docs)] == removed[ROW], "left_anti")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +71,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     docs = numbered(docs)
     groups = stored(by_row(near_duplicates, docs), "row-groups")
     order = F.struct(F.isnull("doc_id"), "doc_id", ROW)
-    first = groups.join(docs.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(order).alias("first"))
+    first = groups.join(docs.select(F.col(row_column(docs)).alias(ROW), "doc_id"), ROW).groupBy("component_id").agg(F.min(order).alias("first"))
     return without(docs, groups.join(first.select(f"first.{ROW}"), ROW, "left_anti"))
 
 
@@ -74,19 +88,20 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Equal rows share a key and take the numbers of copies decided for it in turn.
     """
     docs = numbered(docs)
-    keyed = docs.withColumn("doc_id", F.xxhash64("doc_id", "source", "text"))
+    row = F.col(row_column(docs))
+    keyed = docs.select("source", "text", row.alias(ROW), F.xxhash64("doc_id", "source", "text").alias("doc_id"))
     same = Window.partitionBy("doc_id")
     decided = mix(keyed, weights=[1, 2, 3]).select(
         "doc_id", F.col("copies").cast("int").alias("_copies"), F.row_number().over(same.orderBy("copies")).alias("_turn")
     )
     rows = keyed.select(ROW, "doc_id", F.row_number().over(same.orderBy(ROW)).alias("_turn"))
-    copies = rows.join(decided, ["doc_id", "_turn"]).filter("_copies > 0").select(ROW, "_copies")
-    taken = docs.join(copies, ROW).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-    return taken.select([c for c in docs.columns if c != ROW])
+    # A row for every copy to be taken; the join then repeats the documents.
+    copies = rows.join(decided, ["doc_id", "_turn"]).filter("_copies > 0").select(ROW, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy"))
+    return docs.join(copies, row == copies[ROW]).select([docs[c] for c in docs.columns if c != row_column(docs)])
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's shard (0 to 23) and its place there."""
+    """Add each document's shard (0 to 23) and its place there, in place of any columns ``shard`` and ``slot``."""
     own = docs.drop("shard", "slot")
     return number_slots(own.withColumn("shard", shard_of(F.col("doc_id"), 24)))
 
