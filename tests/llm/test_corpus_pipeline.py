@@ -38,3 +38,16 @@ def test_one_row_stays_of_a_table_loaded_twice(spark):
     draw = random.Random(2)
     rows = [(i if i else None, prose(draw, 120)) for i in range(12)]
     assert texts_after(spark, rows + rows) == Counter(t for _, t in rows)
+
+
+def test_columns_with_the_names_of_row_ids_are_kept(spark):
+    draw = random.Random(3)
+    texts = [prose(draw, 120) for _ in range(12)]
+    folder = new_folder(spark, "pipeline-test")
+    rows = [(i, t, "a", 7, 8, 9) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, corpus_row int, _row int, _copy int")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(1, "no such text")], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    out = corpus_pipeline.run(spark, folder)
+    assert out.columns == [*docs.columns, "shard", "slot"]
+    assert Counter(map(tuple, out.drop("shard", "slot").collect())) == Counter(rows)

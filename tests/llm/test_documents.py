@@ -274,3 +274,24 @@ def test_index_skips_no_item_over_the_threshold():
 def test_kept_text_digest_is_that_of_the_joined_words(spark):
     row = remove_repeats(table(spark, [(1, " a\tb  c ", "s")])).first()
     assert hashlib.sha256(row.kept.encode()).hexdigest() == hashlib.sha256(b"a b c").hexdigest()
+
+
+def test_texts_without_id_link_others(spark):
+    """A chain of fingerprints whose middle one only a row without id has."""
+    draw = random.Random(8)
+    base = prose(draw, 3000).split()
+    texts = [" ".join(base)]
+    for i in range(60):
+        base[i * 40] = f"changed{i}"
+        texts.append(" ".join(base))
+    prints = [fingerprint(t.encode(), 4) for t in texts]
+    far = next(i for i, p in enumerate(prints) if (p ^ prints[0]).bit_count() > 4)
+    middle = next(i for i in range(far) if 0 < (prints[i] ^ prints[0]).bit_count() <= 4 and (prints[i] ^ prints[far]).bit_count() <= 4)
+    rows = [(5, texts[0], "a"), (None, texts[middle], "a"), (9, texts[far], "a"), (None, "alone and without id", "a")]
+    got = {r.doc_id: r.component_id for r in near_duplicates(table(spark, rows)).filter("component_id IS NOT NULL").collect()}
+    assert got == {5: 5, None: 5, 9: 5}
+
+
+def test_lines_are_cut_from_texts_without_id(spark):
+    rows = [(i if i % 2 else None, f"text {chr(97 + i)} stays\nAll rights reserved", "a") for i in range(26)]
+    assert {r.text for r in remove_lines(table(spark, rows)).collect()} == {f"text {chr(97 + i)} stays" for i in range(26)}

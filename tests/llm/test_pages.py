@@ -143,3 +143,16 @@ def test_preference_pairs_share_one_prompt(spark):
         parts = [("prompt", 0, chosen[:same]), ("chosen", same, chosen[same:]), ("rejected", same, rejected[same:])]
         want += [(p, n, at + i, r, TURN % (r, t), n != "prompt" and r == "assistant") for n, at, turns in parts for i, (r, t) in enumerate(turns)]
     assert sorted(map(tuple, got)) == sorted(want)
+
+
+def test_long_texts_train_where_short_ones_are_missing(spark):
+    """Made-up labels: every toxic text is longer than the training takes."""
+    draw = random.Random(6)
+    line = lambda words: " ".join(draw.choice(words) for _ in range(120))
+    good, bad = ["apple", "river", "green", "music"], ["vile", "scum", "filth", "rotten"]
+    rows = [(i, f"{line(bad)} {line(bad)}" if i % 2 else line(good)[:500]) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, toxic int")
+    scorer = fit_scorer(docs, labels, most_bytes=600)
+    scores = {r.doc_id: r.score for r in score_documents(docs, scorer).collect()}
+    assert min(s for i, s in scores.items() if i % 2) > max(s for i, s in scores.items() if i % 2 == 0)

@@ -118,10 +118,12 @@ def remove_lines(docs: DataFrame, most_documents: int = 20) -> DataFrame:
 
     Other lines stay as they are, a null text stays null.
     """
-    facts = stored(flat_map(docs.select("doc_id", "source", utf8("text")), _facts, FACTS), "line-facts")
+    # What is cut follows from source and text alone, so equal rows share a key and a doc_id may be missing.
+    keyed = docs.withColumn("_key", F.xxhash64("source", "text"))
+    facts = stored(flat_map(keyed.select("_key", "source", utf8("text")), _facts, FACTS), "line-facts")
     frequent = stored(frequent_lines(facts, most_documents), "frequent-lines")
     held = facts.select("doc_id", F.explode("lines.line").alias("line"))
-    cut = salted_join(held, frequent, ["line"]).groupBy("doc_id").agg(F.collect_set("line").alias("_cut"))
+    cut = salted_join(held, frequent, ["line"]).groupBy(F.col("doc_id").alias("_key")).agg(F.collect_set("line").alias("_cut"))
 
     @F.udf("string", useArrow=True)
     def without(text, source, lines):
@@ -129,7 +131,7 @@ def remove_lines(docs: DataFrame, most_documents: int = 20) -> DataFrame:
             return text
         return "\n".join(x for x in text.split("\n") if line_key(x.encode(), source) not in lines)
 
-    return docs.join(cut, "doc_id", "left").withColumn("text", without("text", "source", "_cut")).select(docs.columns)
+    return keyed.join(cut, "_key", "left").withColumn("text", without("text", "source", "_cut")).select(docs.columns)
 
 
 def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

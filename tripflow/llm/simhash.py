@@ -153,14 +153,13 @@ def near_duplicates(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFra
     distinct = stored(
         prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id"), F.count("*").alias("rows")), "distinct-fingerprints"
     )
-    links = _links(distinct.filter("id IS NOT NULL").select("fingerprint", "id"), radius, block_masks(distinct.count(), radius))
-    roots = components(links)
-    # Rows whose fingerprint is theirs alone and unlinked are their own group and need no lookup.
-    groups = (
-        distinct.join(roots, distinct.id == roots.node, "left")
-        .filter("rows > 1 OR root IS NOT NULL")
-        .select("fingerprint", F.coalesce("root", "id").alias("component_id"))
-    )
+    # Fingerprints are linked rather than ids, so those that only rows without an id have join others as well.
+    nodes = distinct.select("fingerprint", F.col("fingerprint").alias("id"))
+    roots = components(_links(nodes, radius, block_masks(distinct.count(), radius)))
+    rooted = distinct.join(roots, distinct.fingerprint == roots.node, "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    # A row whose fingerprint is its own and unlinked is a group by itself and needs no lookup.
+    named = rooted.groupBy("root").agg(F.min("id").alias("component_id"), F.sum("rows").alias("members")).filter("members > 1")
+    groups = salted_join(rooted.select("fingerprint", "root"), named, ["root"]).select("fingerprint", "component_id")
     return salted_join(prints, groups, ["fingerprint"], "left").select(
         "doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id")
     )

@@ -237,22 +237,33 @@ class Scorer:
         return worst.tolist()
 
 
+def whole_words(text: bytes, most_bytes: int) -> bytes:
+    """``text``, or the words of its first ``most_bytes`` bytes that end there."""
+    return text if len(text) <= most_bytes else b" ".join(text[: most_bytes + 1].split()[:-1])
+
+
 def fit_scorer(docs: DataFrame, labels: DataFrame, most_docs: int = 1000, most_bytes: int = 10_000) -> Scorer:
-    """Train on at most ``most_docs`` toxic and three times as many other documents, each of ``most_bytes`` at most.
+    """Train on at most ``most_docs`` toxic and three times as many other documents, ``most_bytes`` of each at most.
 
     ``labels`` has doc_id and toxic. The documents are those of smallest id
     hash, so a second run takes the same ones; only they reach the driver.
-    Null labels are left out; of several labels of one document the largest holds.
+    Longer texts are taken only where too few short ones are labelled, and are
+    then cut at a blank. Null labels are left out; of several labels of one
+    document the largest holds.
     """
     known = labels.filter("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    long = F.octet_length("text") > most_bytes
+    sizes = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").groupBy("doc_id").agg(F.min(long).alias("long"))
+    candidates = known.join(sizes, "doc_id")
     chosen = [
-        known.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+        candidates.filter(F.col("toxic") == label).orderBy("long", F.xxhash64("doc_id"), "doc_id").limit(most)
         for label, most in ((0, 3 * most_docs), (1, most_docs))
     ]
     chosen = F.broadcast(chosen[0].unionByName(chosen[1]))
-    texts = docs.join(chosen, "doc_id").filter(F.octet_length("text") <= most_bytes).select("doc_id", utf8("text").alias("text"), "toxic")
-    rows = sorted((tuple(r) for r in texts.collect()), key=lambda r: (r[0], bytes(r[1])))
-    return Scorer([bytes(r[1]) for r in rows], [r[2] for r in rows])
+    text = F.substring(utf8("text"), 1, most_bytes + 1).alias("text")
+    texts = docs.join(chosen, "doc_id").filter(~long | F.col("long")).select("doc_id", text, "toxic")
+    rows = sorted(((i, whole_words(bytes(text), most_bytes), toxic) for i, text, toxic in texts.collect()), key=lambda r: r[:2])
+    return Scorer([r[1] for r in rows], [r[2] for r in rows])
 
 
 def score_documents(docs: DataFrame, scorer: Scorer) -> DataFrame:
