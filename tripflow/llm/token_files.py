@@ -17,7 +17,7 @@ from __future__ import annotations
 import os
 import struct
 import uuid
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import numpy as np
 from pyspark import TaskContext
@@ -39,7 +39,7 @@ HEAD = np.dtype([("low", "<u4"), ("width", "<u2"), ("exceptions", "<u2")])
 #: End of a file: numbers of ids, blocks and documents, and a mark.
 TAIL, MARK = "<QQQ8s", b"TOKPFOR1"
 #: Bytes of text encoded at a time, and different words a task remembers.
-SLICE_BYTES, KNOWN_WORDS = 4 << 20, 1_000_000
+SLICE_BYTES, KNOWN_WORDS = 1 << 20, 1_500_000
 
 
 def _pack(values: np.ndarray, width: int) -> np.ndarray:
@@ -112,6 +112,14 @@ def decode_blocks(data: bytes, starts: np.ndarray) -> np.ndarray:
     return (above + heads["low"][:, None].astype(np.uint64)).astype(np.uint32).ravel()
 
 
+class Numbers(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class Encoder:
     """Ids of whole texts, each different word encoded once.
 
@@ -120,30 +128,39 @@ class Encoder:
     """
 
     def __init__(self, tokenizer_file: str):
+        # Spark keeps every core busy with a task of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.forget()
 
     def forget(self) -> None:
-        self.places: dict[bytes, int] = {}
+        self.numbers = Numbers()
         self.ids, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def learn(self, words: list[bytes]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)]
-        self.places |= zip(words, range(len(self.places), len(self.places) + len(words)), strict=True)
-        self.ids = np.concatenate([self.ids, *(np.array(f, np.uint32) for f in found)])
-        self.lengths = np.append(self.lengths, list(map(len, found))).astype(np.int64)
+        """Encode new words, many to a text, and tell them apart by where their ids lie in it."""
+        ids, lengths = [self.ids], [self.lengths]
+        for first in range(0, len(words), 1000):
+            text = b" ".join(words[first : first + 1000]).decode()
+            blanks = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), "<u4") == 32)
+            found = self.tokenizer.encode(text, add_special_tokens=False)
+            starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(found))
+            ids.append(np.array(found.ids, np.uint32))
+            lengths.append(np.bincount(np.searchsorted(blanks, starts), minlength=len(blanks) + 1))
+        self.ids, self.lengths = np.concatenate(ids), np.concatenate(lengths)
 
     def encode(self, texts: list[bytes], end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, ``end`` after each, and how many each text has."""
-        if len(self.places) > KNOWN_WORDS:
+        if len(self.numbers) > KNOWN_WORDS:
             self.forget()
         split = [t.split() for t in texts]
         words = [w for s in split for w in s]
-        if new := list(set(words) - self.places.keys()):
-            self.learn(sorted(new))
-        at = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+        known = len(self.numbers)
+        at = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        if len(self.numbers) > known:
+            self.learn(list(islice(reversed(self.numbers), len(self.numbers) - known))[::-1])
         first = np.cumsum(self.lengths) - self.lengths
         ids = self.ids[positions(first[at], self.lengths[at])]
         before = np.concatenate([[0], np.cumsum(self.lengths[at])])
@@ -246,7 +263,8 @@ def write_tokens(
     fs.create_dir(path, recursive=True)
     texts = docs.select("doc_id", utf8("text").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(2 * spark.sparkContext.defaultParallelism, size // part_bytes)
+    # One task per core at first, as each task has to learn the words anew.
+    parts = max(spark.sparkContext.defaultParallelism, size // part_bytes)
     order = ["doc_id", F.xxhash64("text")]
     arrow = to_arrow_schema(T.StructType.fromDDL(MANIFEST))
 
