@@ -23,19 +23,19 @@ from tripflow.sources.tables import Warehouse
 from tripflow.streaming.files import MAX_FILE_AGE
 
 
-def weekly_region_counts(raw: DataFrame) -> DataFrame:
-    """region, week, trip_count over raw trip rows (streaming or not)."""
-    rows = raw.select(null_tokens_to_null("region").alias("region"), parse_departure("datetime").alias("departure_time"))
-    return rows.groupBy("region", week_start("departure_time").alias("week")).agg(F.count(F.lit(1)).alias("trip_count"))
+def weekly_region_counts(raw: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """region, week, trip_count over raw trip rows (streaming or not), apart for each value of the columns ``by``."""
+    rows = raw.select(*by, null_tokens_to_null("region").alias("region"), parse_departure("datetime").alias("departure_time"))
+    return rows.groupBy(*by, "region", week_start("departure_time").alias("week")).agg(F.count(F.lit(1)).alias("trip_count"))
 
 
-def route_counts(raw: DataFrame, index: PlaceIndex) -> DataFrame:
-    """origin_city, destination_city, time_of_day, trip_count over raw trip rows."""
-    rows = raw.select("origin_coord", "destination_coord", parse_departure("datetime").alias("departure_time"))
+def route_counts(raw: DataFrame, index: PlaceIndex, by: tuple[str, ...] = ()) -> DataFrame:
+    """origin_city, destination_city, time_of_day, trip_count over raw trip rows, apart for each value of ``by``."""
+    rows = raw.select(*by, "origin_coord", "destination_coord", parse_departure("datetime").alias("departure_time"))
     rows = with_point(with_point(rows, "origin_coord", "origin_point"), "destination_coord", "destination_point")
     rows = enrich_endpoints(rows, index)
     return rows.groupBy(
-        "origin_city", "destination_city", time_of_day("departure_time").alias("time_of_day")
+        *by, "origin_city", "destination_city", time_of_day("departure_time").alias("time_of_day")
     ).agg(F.count(F.lit(1)).alias("trip_count"))
 
 
