@@ -15,6 +15,7 @@ attempts of lost tasks leave behind is never listed and so never read.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 from itertools import accumulate, islice
@@ -39,7 +40,9 @@ HEAD = np.dtype([("low", "<u4"), ("width", "<u2"), ("exceptions", "<u2")])
 #: End of a file: numbers of ids, blocks and documents, and a mark.
 TAIL, MARK = "<QQQ8s", b"TOKPFOR1"
 #: Bytes of text encoded at a time, and different words a task remembers.
-SLICE_BYTES, KNOWN_WORDS = 1 << 20, 1_500_000
+SLICE_BYTES, KNOWN_WORDS = 1 << 20, 600_000
+#: Punctuation between a letter or digit and the end of its word.
+CLOSING = re.compile(rb"[#$%&*.,;:!?](?<=[0-9A-Za-z].)[#$%&*.,;:!?]*(?!\S)")
 
 
 def _pack(values: np.ndarray, width: int) -> np.ndarray:
@@ -123,8 +126,10 @@ class Numbers(dict):
 class Encoder:
     """Ids of whole texts, each different word encoded once.
 
-    Only for tokenizers that never join words across blanks: a text then has
-    the ids of its words, one after the other.
+    Only for tokenizers that drop blanks, never join words across them and
+    split letters and digits from the punctuation after them. A text then has
+    the ids of its words, one after the other, and closing punctuation counts
+    as a word of its own, which leaves far fewer different words.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -155,7 +160,7 @@ class Encoder:
         """The ids of all texts, ``end`` after each, and how many each text has."""
         if len(self.numbers) > KNOWN_WORDS:
             self.forget()
-        split = [t.split() for t in texts]
+        split = [CLOSING.sub(rb" \g<0>", t).split() for t in texts]
         words = [w for s in split for w in s]
         known = len(self.numbers)
         at = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
