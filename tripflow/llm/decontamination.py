@@ -25,6 +25,8 @@ FOLD = bytes(
     c + 32 if 65 <= c <= 90 else 32 if c < 128 and not chr(c).isalnum() else c for c in range(256)
 )
 SHINGLE = 5
+#: Passages of a text whose bounds are computed at a time.
+SLICE = 64
 
 
 def terms(text: bytes) -> list[bytes]:
@@ -101,8 +103,8 @@ class ItemIndex:
         stride = self.longest
         unknown = len(self.term_ids)
         # Long texts are searched in slices that overlap by a passage.
-        for start in range(0, max(1, len(words) - stride), 512 * stride):
-            part = words[start : start + 513 * stride]
+        for start in range(0, max(1, len(words) - stride), SLICE * stride):
+            part = words[start : start + (SLICE + 1) * stride]
             ids = np.fromiter((self.term_ids.get(w, unknown) for w in part), np.int64, len(part))
             for p, block in zip(*np.nonzero(self.bounds(ids, stride) >= threshold), strict=True):
                 at = int(p) * stride
