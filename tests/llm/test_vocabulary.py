@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tripflow.llm.divergence import DIVERGING_SOURCES_SQL, source_divergence
-from tripflow.llm.phrases import CORPUS_PHRASES_SQL, mine_phrases
+from tripflow.llm.phrases import CORPUS_PHRASES_SQL, count_edges, mine_phrases, phrase_counts
 from tripflow.llm.token_files import BLOCK, Encoder, TokenFile, decode_blocks, encode_blocks, read_tokens, write_tokens
 from tripflow.workspace import new_folder
 
@@ -62,6 +62,18 @@ def test_phrases_are_those_of_the_sql(spark, corpus):
     assert_same_rows(rows_of_spark(got.drop("path_words")), rows_of_duck(duck(corpus), CORPUS_PHRASES_SQL))
 
 
+def test_phrase_counts_are_whole_in_a_graph_of_many_parts(spark, corpus):
+    """Texts of any length send a phrase to the same part, where all its occurrences are counted."""
+    docs = documents(spark, corpus).repartition(8)
+    whole, dealt = (phrase_counts(count_edges(docs, 3, part_bytes=size), 3, 10) for size in (1 << 30, 1 << 10))
+    assert_same_rows(rows_of_spark(dealt), rows_of_spark(whole))
+
+
+def test_texts_without_words_have_no_phrases(spark):
+    rows = [(1, "en", "s", "?! \n ."), (2, "fr", "s", "a b. " * 10)]
+    assert [tuple(r)[:5] for r in mine_phrases(documents(spark, rows)).collect()] == [("fr", 1, "a b", 10, 10)]
+
+
 def test_repeated_passage_is_one_path(spark):
     """A passage of 9 words that always occurs whole is one path; a phrase with many surroundings is its own."""
     draw = random.Random(4)

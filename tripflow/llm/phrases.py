@@ -114,7 +114,7 @@ def count_edges(docs: DataFrame, longest: int, part_bytes: int = 8 << 20) -> Dat
         bounds = np.concatenate([[0], np.cumsum(np.diff(bounds)[order])])
         counts = edges["n"].to_numpy()[order]
         found, first = np.unique(part[order], return_index=True)
-        for p, a, b in zip(found.tolist(), first, [*first[1:], len(order)], strict=True):
+        for p, a, b in zip(found.tolist(), first, [*first, len(order)][1:], strict=True):
             yield p, data[bounds[a] : bounds[b]].tobytes(), counts[a:b].astype("<i8").tobytes()
 
     def count(batches):
