@@ -6,6 +6,7 @@ import datetime as dt
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -307,6 +308,16 @@ def test_tiled_search_matches_brute_force(spark):
     assert all((r.name, r.cc) == names[r.place_id] for r in got)
 
 
+def test_points_are_compared_with_the_tiles_around_them():
+    """Of ten thousand tiles, a block of close points looks at those nearby, however many there are elsewhere."""
+    corner = np.stack([n.ravel() for n in np.meshgrid(np.arange(100.0), np.arange(100.0), indexing="ij")])
+    points = np.array([[50.2, 50.4, 50.9], [7.1, 7.5, 7.3]])
+    assert len(tiles.tiles_around(points, corner, corner + 0.9)) < 30
+    assert tiles.first_tiles(points, corner, corner + 0.9).tolist() == [5007] * 3
+    point, tile = tiles.tiles_within(points, np.array([0.01, 0.01, 0.2]), corner, corner + 0.9)
+    assert list(zip(point.tolist(), tile.tolist(), strict=True)) == [(0, 5007), (1, 5007), (2, 5006), (2, 5007), (2, 5106), (2, 5107)]
+
+
 def test_rows_of_busy_or_missing_points_stay_spread(spark):
     """With a large place list, a hub of a third of the rows and rows without a point fill no partition of their own."""
     point = lambda lat, lon: F.when(lat.isNotNull(), F.struct(lat.cast("double").alias("lat"), lon.cast("double").alias("lon")))
