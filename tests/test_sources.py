@@ -84,6 +84,19 @@ def test_counts_take_late_dated_files_and_forget_no_path(spark):
     assert total() == 3
 
 
+def test_files_with_few_and_many_columns_are_read_together(spark):
+    """Columns are found at any position up to the most that a file may have."""
+    root = new_folder(spark, "test-wide-files")
+    names = [f"c{i}" for i in range(30)]
+    wide = spark.createDataFrame([tuple(f'{i} "é", {n}' for i in range(30)) for n in range(3)], names)
+    write_csv(wide, f"{root}/wide")
+    write_csv(spark.createDataFrame([("x", None), ("y", "z")], "c29 string, c1 string").coalesce(1), f"{root}/narrow")
+    got = {tuple(r) for r in read_csv_by_own_header(spark, root, ["c1", "c11", "c12", "c29"], max_columns=30).collect()}
+    assert got == {tuple(f'{i} "é", {n}' for i in (1, 11, 12, 29)) for n in range(3)} | {(None, None, None, "x"), ("z", None, None, "y")}
+    with pytest.raises(Exception, match="more than 29 columns"):
+        read_csv_by_own_header(spark, root, ["c1"], max_columns=29).collect()
+
+
 def test_each_file_is_read_by_its_own_header(spark):
     """Made-up files: two column orders, another time name, a missing column, and line breaks in a field."""
     root = new_folder(spark, "own-headers")
