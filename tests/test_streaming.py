@@ -8,9 +8,11 @@ import time
 
 from pyspark.sql import functions as F
 
+from tripflow.plans.marts import WEEKLY_MART_SCHEMA
 from tripflow.schema import PLACES_SCHEMA, TRIPS_SCHEMA
 from tripflow.sources.tables import Warehouse
 from tripflow.streaming.counts import read_raw_stream, start_weekly_region_counts
+from tripflow.streaming.files import LISTING_TASKS, shared_listing_tasks
 from tripflow.streaming.ingest_stream import STATUS_SCHEMA, start_file_ingest
 from tripflow.workspace import new_folder
 
@@ -127,3 +129,19 @@ def test_replayed_batch_replaces_its_first_attempt(spark):
     # A later batch naming an already loaded path adds nothing.
     load(batch, 8)
     assert wh.read("trips", TRIPS_SCHEMA).count() == 2
+
+
+def test_many_new_files_share_listing_tasks(spark):
+    """Forty files that arrive at once are looked up in a task per core at most, and the setting is put back."""
+    source, wh = new_folder(spark, "test-many-files"), Warehouse(spark, new_folder(spark, "test-many-counts"))
+    rows = spark.range(40).selectExpr("'R' AS region", "'2025-03-05 10:00:00' AS datetime")
+    rows.repartition(40).write.parquet(source)
+    before, context = spark.conf.get(LISTING_TASKS), spark.sparkContext
+    with shared_listing_tasks(spark):
+        query = start_weekly_region_counts(read_raw_stream(spark, source, rows.schema), wh, new_folder(spark, "test-many-checkpoint"))
+        query.awaitTermination()
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) <= max(8, context.defaultParallelism)
+    assert spark.conf.get(LISTING_TASKS) == before
+    assert wh.read("weekly_region_counts", WEEKLY_MART_SCHEMA).collect()[0].trip_count == 40
