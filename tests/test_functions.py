@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tripflow.functions.coords import coord_format, parse_point
+from tripflow.functions.coords import coord_format, parse_point, with_point
 from tripflow.functions.nulls import null_tokens_to_null
 from tripflow.functions.timeparts import parse_departure, time_of_day, week_start
 
@@ -99,3 +99,15 @@ def test_time_of_day_and_week(spark):
         [("2018-05-06 23:59:59",), ("2018-05-07 00:00:00",), ("2021-01-01 12:00:00",)], "t string"
     ).select(week_start(parse_departure("t")).alias("w"))
     assert [r.w for r in weeks.collect()] == [dt.datetime(2018, 4, 30), dt.datetime(2018, 5, 7), dt.datetime(2020, 12, 28)]
+
+
+def test_points_are_added_with_few_regular_expressions(spark):
+    """A coordinate column is matched three times at most, and gets the same points and forms as by the rule in one expression."""
+    odd = ["POINT\t(1\x0b\n2)x,y", "POINT (.5 5.)", "POINT (. 5)", "POINT (1-2 5)", "POINT", "POINT,1", "\x0b1 ,\f2\r", "\u00a01,2", "1 2,3", ",", "5.,.5", f"POINT (1 {'9' * 400})"]
+    df = spark.createDataFrame([(text,) for text in [case[0] for case in POINT_CASES] + odd], "text string").repartition(2)
+    added = with_point(df, "text", "point", format_col="form")
+    rows = added.select("text", "point", "form", parse_point("text").alias("want"), coord_format("text").alias("want_form")).collect()
+    assert len(rows) == len(POINT_CASES) + len(odd)
+    assert [(r.text, r.point, r.form) for r in rows] == [(r.text, r.want, r.want_form) for r in rows]
+    plan = with_point(df, "text", "point")._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("regexp_extract(") + plan.count("regexp_replace(") + plan.count("RLIKE") <= 3
