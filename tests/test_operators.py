@@ -355,3 +355,19 @@ def test_results_ignore_time_zone_and_partitions(spark, sf0001, name):
             spark.conf.set("spark.sql.shuffle.partitions", old_parts)
 
     assert run("UTC", "8") == run("America/Los_Angeles", "3") == run("Europe/Prague", "13")
+
+
+def test_points_visit_the_tile_around_them_first():
+    """A point inside a large tile starts there, though a small tile beside it is sure to hold a place within its reach."""
+    low, high = np.array([[0.0, 4.0], [0.0, 10.0]]), np.array([[10.0, 5.0], [10.0, 11.0]])
+    assert tiles.first_tiles(np.array([[5.0, 4.5], [8.0, 12.0]]), low, high).tolist() == [0, 1]
+
+
+def test_close_blocks_hold_each_point_once():
+    """Shuffled points of a grid fall into small blocks, each in a corner of its own."""
+    grid = np.stack([g.ravel() for g in np.meshgrid(np.arange(64.0), np.arange(64.0))])
+    points = grid[:, np.random.default_rng(1).permutation(4096)]
+    blocks = list(tiles.close_blocks(points))
+    assert sorted(np.concatenate(blocks).tolist()) == list(range(4096))
+    assert all(len(b) <= tiles.BLOCK and (np.ptp(points[:, b], axis=1) < 17).all() for b in blocks)
+    assert not list(tiles.close_blocks(points[:, :0]))
